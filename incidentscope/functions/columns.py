@@ -144,21 +144,26 @@ def point_caption(offence: Column | str, city: Column | str, state: Column | str
                     F.lit(": "), shown, F.lit(" per 1,000 residents"))
 
 
-def mercator_cells_per_side(zoom: int, cell_px: int) -> float:
-    """Number of grid cells across the world at a zoom level for a cell size in pixels."""
-    return TILE_PX * math.pow(2, zoom) / cell_px
+def mercator_cells_per_side(zoom: int | Column, cell_px: int) -> Column:
+    """Number of grid cells across the world at a zoom level for a cell size in pixels.
+
+    ``zoom`` is a number or an integer column (one zoom level per row).
+    """
+    if isinstance(zoom, Column):
+        return F.lit(float(TILE_PX)) * F.pow(F.lit(2.0), zoom) / F.lit(float(cell_px))
+    return F.lit(TILE_PX * math.pow(2, zoom) / cell_px)
 
 
-def mercator_cell_x(lon: Column | str, zoom: int, cell_px: int) -> Column:
+def mercator_cell_x(lon: Column | str, zoom: int | Column, cell_px: int) -> Column:
     """Column index of the Web-Mercator screen cell holding a longitude."""
     k = mercator_cells_per_side(zoom, cell_px)
-    return F.floor((_col(lon) + F.lit(180.0)) / F.lit(360.0) * F.lit(k)).cast("bigint")
+    return F.floor((_col(lon) + F.lit(180.0)) / F.lit(360.0) * k).cast("bigint")
 
 
-def mercator_cell_y(lat: Column | str, zoom: int, cell_px: int) -> Column:
-    """Row index of the Web-Mercator screen cell holding a latitude."""
+def mercator_cell_y(lat: Column | str, zoom: int | Column, cell_px: int) -> Column:
+    """Row index of the Web-Mercator screen cell holding a latitude (clamped to the map)."""
     k = mercator_cells_per_side(zoom, cell_px)
     clamped = F.greatest(F.lit(-MERCATOR_MAX_LAT), F.least(F.lit(MERCATOR_MAX_LAT), _col(lat)))
     phi = F.radians(clamped)
     merc = F.log(F.tan(phi) + F.lit(1.0) / F.cos(phi))
-    return F.floor((F.lit(1.0) - merc / F.lit(math.pi)) / F.lit(2.0) * F.lit(k)).cast("bigint")
+    return F.floor((F.lit(1.0) - merc / F.lit(math.pi)) / F.lit(2.0) * k).cast("bigint")

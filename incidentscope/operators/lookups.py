@@ -63,6 +63,8 @@ def check_code_tables(tables: dict[str, DataFrame], max_rows: int = MAX_BROADCAS
 
     Raises when a code occurs twice in one table. Returns ``{name: rows}``.
     """
+    if not tables:
+        return {}
     tagged = None
     for name, df in tables.items():
         part = df.select(F.lit(name).alias("lookup"), "code")

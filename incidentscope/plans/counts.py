@@ -61,6 +61,11 @@ def bias_state_counts(enriched: DataFrame) -> DataFrame:
     return count_by(enriched, ["bias", "state"])
 
 
+def location_state_counts(enriched: DataFrame) -> DataFrame:
+    """``location, state, n``: the location rollup of the offence-location-state report."""
+    return count_by(enriched, ["location", "state"])
+
+
 def offence_location_state_counts(enriched: DataFrame) -> DataFrame:
     """``offence, location, state, n``."""
     return count_by(enriched, ["offence", "location", "state"])

@@ -99,7 +99,7 @@ def valid_incident_date(c: Column | str = "incident_date") -> Column:
     """The incident date as a DATE when it is 8 digits forming a real day, else null."""
     c = _col(c)
     ok = (F.length(c) == 8) & all_digits(c)
-    return F.when(ok, F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(ok, F.try_to_date(c, "yyyyMMdd"))
 
 
 def utc_day_number(ts: Column | str) -> Column:

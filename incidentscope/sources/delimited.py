@@ -36,10 +36,15 @@ _CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The writer leaves a null field empty and quotes an empty string as ``""``. A
+# null marker that never occurs in data makes the reader keep the two apart:
+# an empty field reads as null, ``""`` as the empty string.
+_NULL_MARKER = "\u0000"
 _CSV_READ_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "mode": "FAILFAST",
+    "nullValue": _NULL_MARKER,
 }
 
 

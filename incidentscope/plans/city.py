@@ -17,7 +17,6 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from incidentscope.functions.columns import point_caption, population_value
 from incidentscope.operators.aggregate import count_by, rate_by
@@ -216,9 +215,8 @@ _BATCH_SCHEMAS = {
     "counts_all": "city string, state string, offence string, n bigint, lat double, lon double, yr int",
 }
 
-BATCH_SCHEMA = T.StructType.fromDDL(
-    "report string, city string, state string, offence string, measure double, "
-    "lat double, lon double, yr int")
+BATCH_SCHEMA = ("report string, city string, state string, offence string, measure double, "
+                "lat double, lon double, yr int")
 
 
 def city_report_batch(rows: DataFrame, places: DataFrame, out_dir: str,

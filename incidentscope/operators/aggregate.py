@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from incidentscope.session import materialize
+
 # Largest axis that :func:`zero_fill` expands into literal values.
 MAX_FILL_AXIS = 10_000
 
@@ -76,8 +78,11 @@ def zero_fill(cells: DataFrame, row: str, col: str, measure: str = "n",
     (a label set, the twelve months): its values are read once, checked
     against ``max_axis``, and each row value is expanded over them with
     ``explode``. The matrix is then completed with a null-safe equi-join, so
-    a null label is a row or column like any other.
+    a null label is a row or column like any other. ``cells`` is an
+    aggregated table; it is computed once and checkpointed, since both the
+    axis and the matrix read it.
     """
+    cells = materialize(cells)
     dtype = cells.schema[col].dataType
     values = _bounded_axis(cells, col, max_axis)
     literal_axis = F.array(*[F.lit(v).cast(dtype) for v in values]) if values else \

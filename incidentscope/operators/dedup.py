@@ -64,7 +64,9 @@ def upsert_reports(spark: SparkSession, batch: DataFrame, table: str,
     Creates the table on first use. Afterwards only the buckets holding the
     batch's report ids are read, merged and rewritten.
     """
-    incoming = with_bucket(latest_per_report(batch), buckets)
+    # Deduplicate first (combined per task, safe under skew), then cluster the
+    # now-unique rows by bucket so each bucket's files come from one task.
+    incoming = with_bucket(latest_per_report(batch), buckets).repartition(BUCKET)
     if not _table_exists(spark, table):
         incoming.write.mode("errorifexists").partitionBy(BUCKET).parquet(table)
         return
@@ -72,7 +74,8 @@ def upsert_reports(spark: SparkSession, batch: DataFrame, table: str,
     try:
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-        merged = with_bucket(merge_latest(current.drop(BUCKET), incoming.drop(BUCKET)), buckets)
+        merged = with_bucket(merge_latest(current.drop(BUCKET), incoming.drop(BUCKET)),
+                             buckets).repartition(BUCKET)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(table))
     finally:

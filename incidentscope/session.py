@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -38,6 +38,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate table once and cut its lineage.
+
+    The rows are written to the shared checkpoint folder (reliable storage, so
+    a lost executor does not lose them) and later uses read them back instead
+    of recomputing the plan that produced them.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(spark))
+    return df.checkpoint(eager=True)
+
+
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that does not exist yet, unique to this call, under the shared folder."""
     return os.path.join(shared_folder(spark), "incidentscope", f"{purpose}-{uuid.uuid4().hex}")

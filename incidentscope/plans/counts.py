@@ -14,51 +14,65 @@ from pyspark.sql import functions as F
 from incidentscope.operators.aggregate import count_by
 from incidentscope.plans.inputs import decoded_incidents
 
+# Grouping keys of each count report, in output column order.
+REPORT_KEYS = {
+    "monthly_bias_counts": ["yr", "month", "bias"],
+    "monthly_offence_counts": ["yr", "month", "offence"],
+    "monthly_offender_counts": ["yr", "month", "offender"],
+    "bias_offender_counts": ["bias", "offender"],
+    "state_offender_counts": ["state", "offender"],
+    "offence_bias_counts": ["offence", "bias"],
+    "offence_location_counts": ["offence", "location"],
+    "offence_state_counts": ["offence", "state"],
+    "bias_state_counts": ["bias", "state"],
+    "offence_location_state_counts": ["offence", "location", "state"],
+}
+
 
 def monthly_bias_counts(enriched: DataFrame, after_year: int | None = None) -> DataFrame:
     """``yr, month, bias, n`` for reporting years after ``after_year`` (all years if None)."""
     rows = enriched if after_year is None else enriched.where(F.col("yr") > F.lit(after_year))
-    return count_by(rows, ["yr", "month", "bias"])
+    return count_by(rows, REPORT_KEYS["monthly_bias_counts"])
 
 
 def monthly_offence_counts(enriched: DataFrame) -> DataFrame:
     """``yr, month, offence, n``."""
-    return count_by(enriched, ["yr", "month", "offence"])
+    return count_by(enriched, REPORT_KEYS["monthly_offence_counts"])
 
 
 def monthly_offender_counts(enriched: DataFrame) -> DataFrame:
     """``yr, month, offender, n``."""
-    return count_by(enriched, ["yr", "month", "offender"])
+    return count_by(enriched, REPORT_KEYS["monthly_offender_counts"])
 
 
 def bias_offender_counts(enriched: DataFrame) -> DataFrame:
     """``bias, offender, n``: the input of the bias-by-offender heat map."""
-    return count_by(enriched, ["bias", "offender"])
+    return count_by(enriched, REPORT_KEYS["bias_offender_counts"])
 
 
 def state_offender_counts(enriched: DataFrame) -> DataFrame:
     """``state, offender, n``."""
-    return count_by(enriched, ["state", "offender"])
+    return count_by(enriched, REPORT_KEYS["state_offender_counts"])
 
 
 def offence_bias_counts(enriched: DataFrame) -> DataFrame:
     """``offence, bias, n``."""
-    return count_by(enriched, ["offence", "bias"])
+    return count_by(enriched, REPORT_KEYS["offence_bias_counts"])
 
 
 def offence_location_counts(enriched: DataFrame) -> DataFrame:
     """``offence, location, n``."""
-    return count_by(enriched, ["offence", "location"])
+    return count_by(enriched, REPORT_KEYS["offence_location_counts"])
 
 
 def offence_state_counts(enriched: DataFrame) -> DataFrame:
     """``offence, state, n``."""
-    return count_by(enriched, ["offence", "state"])
+    return count_by(enriched, REPORT_KEYS["offence_state_counts"])
 
 
 def bias_state_counts(enriched: DataFrame) -> DataFrame:
     """``bias, state, n``."""
-    return count_by(enriched, ["bias", "state"])
+    return count_by(enriched, REPORT_KEYS["bias_state_counts"])
 
 
 def location_state_counts(enriched: DataFrame) -> DataFrame:
@@ -68,7 +82,7 @@ def location_state_counts(enriched: DataFrame) -> DataFrame:
 
 def offence_location_state_counts(enriched: DataFrame) -> DataFrame:
     """``offence, location, state, n``."""
-    return count_by(enriched, ["offence", "location", "state"])
+    return count_by(enriched, REPORT_KEYS["offence_location_state_counts"])
 
 
 # Flagship: the documented run keeps reporting years after 2013.

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,9 +128,11 @@ DASHBOARD_REPORTS = {
 }
 
 
-def dashboard_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def dashboard_reports(spark: SparkSession, folder: str,
+                      enriched: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every report the dashboard reads, over one decoded incident table."""
-    enriched = decoded_incidents(spark, folder, ALL_LABELS)
+    if enriched is None:
+        enriched = decoded_incidents(spark, folder, ALL_LABELS)
     rows, places = city.city_incidents(enriched), city.coordinates_by_place(
         read_table(spark, folder, "place_coordinates"))
     return {
@@ -173,13 +176,23 @@ def write_named_csv(spark: SparkSession, df: DataFrame, out_file: str, staging:
 
 
 def dashboard_input_export(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
-    """Write each dashboard report as ``<out_dir>/<report>.csv``; returns the files."""
-    files = {}
-    for name, df in dashboard_reports(spark, folder).items():
-        target = os.path.join(out_dir, f"{name}.csv")
-        write_named_csv(spark, df, target, os.path.join(out_dir, f"_staging_{name}"))
-        files[name] = target
-    return files
+    """Write each dashboard report as ``<out_dir>/<report>.csv``; returns the files.
+
+    The decoded incident rows are read once and kept (memory, spilling to
+    disk) for all ten reports, then released.
+    """
+    enriched = decoded_incidents(spark, folder, ALL_LABELS).select(
+        "yr", "month", "city", "state", "population", "offence_code", "offence", "location",
+        "bias", "offender").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        files = {}
+        for name, df in dashboard_reports(spark, folder, enriched).items():
+            target = os.path.join(out_dir, f"{name}.csv")
+            write_named_csv(spark, df, target, os.path.join(out_dir, f"_staging_{name}"))
+            files[name] = target
+        return files
+    finally:
+        enriched.unpersist()
 
 
 def run_dashboard_input_export(spark: SparkSession, folder: str) -> DataFrame:

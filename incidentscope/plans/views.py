@@ -185,36 +185,38 @@ def report_preview(report: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 # Unfiltered count reports whose counts must all add up to the same total.
 RECONCILED_REPORTS = (
-    ("monthly_offence_counts", counts.monthly_offence_counts),
-    ("monthly_offender_counts", counts.monthly_offender_counts),
-    ("bias_offender_counts", counts.bias_offender_counts),
-    ("state_offender_counts", counts.state_offender_counts),
-    ("offence_bias_counts", counts.offence_bias_counts),
-    ("offence_location_counts", counts.offence_location_counts),
-    ("offence_state_counts", counts.offence_state_counts),
-    ("bias_state_counts", counts.bias_state_counts),
-    ("offence_location_state_counts", counts.offence_location_state_counts),
+    "monthly_offence_counts", "monthly_offender_counts", "bias_offender_counts",
+    "state_offender_counts", "offence_bias_counts", "offence_location_counts",
+    "offence_state_counts", "bias_state_counts", "offence_location_state_counts",
 )
 
 
-def count_reconciliation(enriched: DataFrame) -> DataFrame:
+def count_reconciliation(enriched: DataFrame,
+                         reports: Sequence[str] = RECONCILED_REPORTS) -> DataFrame:
     """Per unfiltered count report: the sum of its counts against the counted incidents.
 
-    Each report is built by its own function and summed to one row; the
-    expected total is one more row. The comparison runs over those ten rows.
+    All reports are computed in one pass with grouping sets: each set is one
+    report's grouping keys, and the empty set gives the number of counted
+    incidents. ``grouping_id`` tells the sets apart; the ten totals are then
+    compared in one small window.
     """
-    totals = enriched.agg(F.count("offence_code").cast("bigint").alias("total")) \
-        .select(F.lit(None).cast("string").alias("report"), "total")
-    for name, build in RECONCILED_REPORTS:
-        part = build(enriched).agg(F.sum("n").cast("bigint").alias("total")) \
-            .select(F.lit(name).alias("report"), "total")
-        totals = totals.unionByName(part)
-    expected = F.max(F.when(F.col("report").isNull(), F.col("total"))).over(Window.partitionBy())
+    sets = [counts.REPORT_KEYS[r] for r in reports]
+    cols = list(dict.fromkeys(c for keys in sets for c in keys))
+
+    def set_id(keys: Sequence[str]) -> int:
+        return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
+
+    groups = enriched.groupingSets([*sets, []], *cols).agg(
+        F.count("offence_code").alias("n"), F.grouping_id().alias("gid"))
+    names = F.create_map(*[x for r, keys in zip(reports, sets)
+                           for x in (F.lit(set_id(keys)), F.lit(r))])
+    totals = groups.groupBy("gid").agg(F.sum("n").cast("bigint").alias("total"))
+    expected = F.max(F.when(F.col("gid") == F.lit(set_id([])), F.col("total"))) \
+        .over(Window.partitionBy())
     return (totals.withColumn("expected", expected)
-            .where(F.col("report").isNotNull())
-            .select("report", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-                    "expected",
-                    (F.coalesce("total", F.lit(0)) == F.col("expected")).alias("matches")))
+            .where(F.col("gid") != F.lit(set_id([])))
+            .select(F.element_at(names, F.col("gid")).alias("report"), "total", "expected",
+                    (F.col("total") == F.col("expected")).alias("matches")))
 
 
 # ---- runs over a folder of tables -------------------------------------------------------

@@ -198,6 +198,11 @@ def run_places_to_geocode(spark: SparkSession, folder: str) -> DataFrame:
     return places_to_geocode(incident_reports(spark, folder), places)
 
 
+def write_places_to_geocode(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the places still needing coordinates as one CSV file with a header."""
+    write_report(run_places_to_geocode(spark, folder), out, header=True)
+
+
 def run_unlocated_incident_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per state, the incident rows that cannot be placed on the map."""
     places = coordinates_by_place(place_coordinates(spark, folder))

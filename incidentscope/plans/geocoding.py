@@ -44,6 +44,12 @@ def run_geocode_places(spark: SparkSession, folder: str, country: str = DEFAULT_
     return geocode_places(places, gazetteer(spark, folder), country)
 
 
+def write_geocoded_places(spark: SparkSession, folder: str, out: str,
+                          country: str = DEFAULT_COUNTRY) -> None:
+    """Write the gazetteer-resolved places as one CSV file with a header."""
+    write_report(run_geocode_places(spark, folder, country), out, header=True)
+
+
 def run_parse_geocode_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Status and first-candidate coordinates of every stored reply."""
     return parse_geocode_replies(geocode_replies(spark, folder))

@@ -4,10 +4,11 @@ All four reports aggregate incident rows per city and offence first and only
 then attach coordinates, so the join moves one row per group. Places are
 matched on ``(city, state)`` exactly; cities without coordinates drop out.
 
-Two all-years reports exist in two forms. The ``per_year=False`` form keeps
-the historic behaviour of the original job: it lists each rate (or each
-all-years total) under every reporting year in which the city has any row.
-The ``per_year=True`` form lists each value under its own year.
+Two all-years reports exist in two forms. The ``per_year=False`` form is the
+established all-years report layout: it lists each rate (or each all-years
+total) under every reporting year in which the city has any row, so existing
+consumers of that layout keep working. The ``per_year=True`` form lists each
+value under its own year.
 """
 
 from __future__ import annotations

@@ -27,6 +27,7 @@ def test_upserts_in_any_order_equal_latest_of_union(spark, odd, scratch):
 
 
 def test_older_version_never_replaces_newer(spark, scratch):
+    # Made-up submissions of one report: a correction first, then two copies of the older version.
     schema = "report_id bigint, offence_code string, submitted_at timestamp"
     new = spark.createDataFrame([(1, "B", "2015-02-01")], "report_id bigint, offence_code string, submitted_at string") \
         .withColumn("submitted_at", F.to_timestamp("submitted_at"))

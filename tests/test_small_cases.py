@@ -50,6 +50,7 @@ def incidents(spark, rows):
 
 
 def codes(spark, offences=(("X", "  X label"), ("Y", "Y label"))):
+    # Made-up code tables for the tests.
     lookup = "code string, label string"
     return code_tables_from_frames(
         spark.createDataFrame(list(offences), lookup),

@@ -92,7 +92,10 @@ def duplicate_report_audit(raw: DataFrame) -> DataFrame:
     versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
 
     def changed(col: str) -> Column:
-        values = F.count_distinct(col) + F.max(F.col(col).isNull().cast("int"))
+        # The set holds distinct codes, not rows, so it stays small even for a
+        # report id with very many rows; it avoids the row expansion of a
+        # distinct count.
+        values = F.size(F.collect_set(col)) + F.max(F.col(col).isNull().cast("int"))
         return values >= 2
 
     per_report = versions.groupBy("report_id").agg(

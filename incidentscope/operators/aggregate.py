@@ -52,6 +52,23 @@ def rate_by(df: DataFrame, keys: Sequence[str], population: str = "pop", per: fl
     return rated.drop("__n")
 
 
+def keep_members(df: DataFrame, members: DataFrame, key: str, max_members: int | None = None) -> DataFrame:
+    """Keep rows whose ``key`` is in a computed set (null matches null).
+
+    With ``max_members`` the set is known to be that small (a top-k list) and
+    is shipped to every task; otherwise the planner picks the join.
+    """
+    side = members.select(F.col(key).alias("__member"))
+    if max_members is not None:
+        side = F.broadcast(side.limit(max_members))
+    return df.join(side, df[key].eqNullSafe(side["__member"]), "left_semi")
+
+
+def axis_label(c: Column | str) -> Column:
+    """A year or category as label text for an axis."""
+    return (F.col(c) if isinstance(c, str) else c).cast("string")
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Remove duplicate rows."""
     return df.distinct()

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from incidentscope.functions.columns import MONTH_NAMES
+
 
 def _asc(c: str) -> Column:
     return F.col(c).asc_nulls_last()
@@ -54,6 +56,13 @@ def sort_by_measure(df: DataFrame, measure: str, keys: Sequence[str] = ()) -> Da
     return df.orderBy(F.col(measure).desc_nulls_last(), *[_asc(k) for k in keys])
 
 
+def calendar_order(df: DataFrame, month: str = "month", out: str = "month_no") -> DataFrame:
+    """Add the month number of a month name and order January to December, unknown names last."""
+    names = F.array(*[F.lit(m) for m in MONTH_NAMES])
+    pos = F.array_position(names, F.col(month)).cast("int")
+    return df.withColumn(out, F.when(pos > 0, pos)).orderBy(F.col(out).asc_nulls_last())
+
+
 def preview(df: DataFrame, order: Sequence[Column], n: int = 20,
             out: str = "row_no") -> DataFrame:
     """The first ``n`` rows in a total order, numbered from 1.

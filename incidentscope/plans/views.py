@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentscope.functions.columns import MONTH_NAMES, month_number_of_abbrev, month_start
-from incidentscope.operators.aggregate import pivot_wide, sum_by, zero_fill
+from incidentscope.operators.aggregate import keep_members, pivot_wide, sum_by, zero_fill
 from incidentscope.operators.rank import (
     dominant,
     flag_above_mean,
@@ -126,7 +126,7 @@ def top_offence_timeline(monthly_offence: DataFrame, n: int = TOP_OFFENCES) -> D
     """
     rows = counted(monthly_offence)
     top = top_n(sum_by(rows, ["offence"]), "offence", n=n).select("offence")
-    kept = rows.join(F.broadcast(top), rows["offence"].eqNullSafe(top["offence"]), "left_semi")
+    kept = keep_members(rows, top, "offence", max_members=n)
     dated = kept.withColumn("month_start", month_start("yr", month_number_of_abbrev("month"))) \
         .where(F.col("month_start").isNotNull())
     cells = sum_by(dated, ["month_start", "offence"])

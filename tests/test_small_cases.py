@@ -246,3 +246,18 @@ def test_views_drop_empty_groups_but_keep_unknown_codes(spark):
                                    "offence string, state string, n long")
     got = sorted((r.offence or "", r.n) for r in views.offence_totals(report).collect())
     assert got == [("", 3), ("a", 2)]
+
+
+def test_calendar_order_puts_unknown_names_last(spark):
+    from incidentscope.operators.rank import calendar_order
+    df = spark.createDataFrame([("Mar",), ("xx",), ("Jan",), (None,)], "month string")
+    got = [tuple(r) for r in calendar_order(df).collect()]
+    assert got[:2] == [("Jan", 1), ("Mar", 3)]
+    assert {r[0] for r in got[2:]} == {"xx", None} and all(r[1] is None for r in got[2:])
+
+
+def test_keep_members_matches_null_keys(spark):
+    from incidentscope.operators.aggregate import keep_members
+    df = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, n long")
+    members = spark.createDataFrame([(None,), ("a",)], "k string")
+    assert sorted(r.n for r in keep_members(df, members, "k", max_members=10).collect()) == [1, 2]

@@ -105,3 +105,18 @@ def test_watermark_closes_months_and_drops_later_rows(spark, scratch):
                                                              available_now=True))
     got = sorted((str(r.month_start.date()), r.n) for r in spark.read.parquet(out).collect())
     assert got == [("2015-01-01", 1), ("2015-02-01", 1)]
+
+
+def test_incremental_ingest_of_raw_text_files(spark, odd, scratch):
+    from incidentscope.sources.delimited import write_incident_files
+    table = incident_reports(spark, odd)
+    as_text = table.withColumn("submitted_at",
+                               F.date_format("submitted_at", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+    landing, out, ck = (os.path.join(scratch, n) for n in ("landing", "typed", "ck"))
+    halves = as_text.randomSplit([1.0, 1.0], seed=3)
+    for i, part in enumerate(halves):
+        write_incident_files(part.coalesce(2), os.path.join(landing, f"drop{i}"))
+        stream = submission_stream(spark, landing + "/*", fmt="csv", max_files_per_trigger=1)
+        await_completion(start_incremental_ingest(stream, out, ck, available_now=True))
+    got = spark.read.parquet(out).select(*type_incidents(table).columns)
+    assert as_multiset(got.collect()) == as_multiset(type_incidents(table).collect())

@@ -32,10 +32,25 @@ def submission_stream(spark: SparkSession, source: str, schema=None, fmt: str =
     return reader.load(source)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
 def incident_table_stream(spark: SparkSession, folder: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """The incident table of a folder of Parquet tables, read as a file stream."""
-    schema = spark.read.parquet(table_path(folder, INCIDENT_REPORTS)).schema
+    """The incident table of a folder of Parquet tables, read as a file stream.
+
+    A table stored as a directory of part files is streamed file by file; a
+    table stored as one file is picked out of its folder by name.
+    """
+    path = table_path(folder, INCIDENT_REPORTS)
+    schema = spark.read.parquet(path).schema
+    if _is_directory(spark, path):
+        return submission_stream(spark, path, schema, "parquet",
+                                 max_files_per_trigger=max_files_per_trigger)
     return submission_stream(spark, folder, schema, "parquet",
                              file_glob=f"{INCIDENT_REPORTS}.parquet",
                              max_files_per_trigger=max_files_per_trigger)

@@ -120,3 +120,12 @@ def test_incremental_ingest_of_raw_text_files(spark, odd, scratch):
         await_completion(start_incremental_ingest(stream, out, ck, available_now=True))
     got = spark.read.parquet(out).select(*type_incidents(table).columns)
     assert as_multiset(got.collect()) == as_multiset(type_incidents(table).collect())
+
+
+def test_table_stored_as_a_directory_streams_all_its_files(spark, odd, scratch):
+    from incidentscope.streaming.jobs import run_streaming_late_row_capture
+    folder = os.path.join(scratch, "tables")
+    table = incident_reports(spark, odd)
+    table.repartition(3).write.parquet(os.path.join(folder, "incident_reports.parquet"))
+    got = run_streaming_late_row_capture(spark, folder)
+    assert as_multiset(got.collect()) == as_multiset(late_rows(table).collect())

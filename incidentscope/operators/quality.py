@@ -63,15 +63,21 @@ CHECK_COLUMNS = ["bad_year", "bad_date", "bad_population", "no_offence", "unknow
 
 
 def validation_report(raw: DataFrame, codes: CodeTables) -> DataFrame:
-    """Per submission file: rows, failures per check, and exact repeats within the file."""
-    checked = row_checks(raw, codes)
-    per_file = checked.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(c)).alias(c) for c in CHECK_COLUMNS])
-    distinct_per_file = raw.distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("__d"))
-    return (per_file.join(distinct_per_file, "source_file", "left")
-            .withColumn("repeated", F.col("rows") - F.col("__d"))
-            .select("source_file", "rows", *CHECK_COLUMNS, "repeated"))
+    """Per submission file: rows, failures per check, and exact repeats within the file.
+
+    Rows are first grouped on all their columns (nulls equal), which both
+    counts exact repeats and collapses them before anything else happens; the
+    checks then run once per distinct row and are weighted by its copies.
+    One scan and one shuffle of the rows serve every count.
+    """
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    checked = row_checks(copies, codes)
+    weight = F.col("__copies")
+    return checked.groupBy("source_file").agg(
+        F.sum(weight).cast("bigint").alias("rows"),
+        *[F.coalesce(F.sum(F.when(F.col(c), weight)), F.lit(0)).cast("bigint").alias(c)
+          for c in CHECK_COLUMNS],
+        (F.sum(weight) - F.count(F.lit(1))).cast("bigint").alias("repeated"))
 
 
 def failing_rows(raw: DataFrame, codes: CodeTables) -> DataFrame:

@@ -29,14 +29,23 @@ def prepare_incidents(raw: DataFrame) -> DataFrame:
     incident date), and renames ``state_code`` to ``state`` and
     ``offender_race_code`` to ``offender_code``. Every other column passes
     through unchanged; no row is dropped.
+
+    The typed incident table written by ingest already carries ``yr``,
+    ``month``, ``state`` and ``offender_code`` and is accepted as it is; when
+    it is partitioned by ``yr``, a year filter reads only the matching
+    partitions.
     """
     out = raw
     if "state_code" in raw.columns:
         out = out.withColumnRenamed("state_code", "state")
     if "offender_race_code" in raw.columns:
         out = out.withColumnRenamed("offender_race_code", "offender_code")
-    return out.withColumns({"yr": report_year("master_year"),
-                            "month": month_abbrev("incident_date")})
+    added = {}
+    if "yr" not in out.columns:
+        added["yr"] = report_year("master_year")
+    if "month" not in out.columns:
+        added["month"] = month_abbrev("incident_date")
+    return out.withColumns(added) if added else out
 
 
 def add_labels(prepared: DataFrame, codes: CodeTables,

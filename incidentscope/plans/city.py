@@ -18,6 +18,7 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from incidentscope.functions.columns import point_caption, population_value
 from incidentscope.operators.aggregate import count_by, rate_by
@@ -42,9 +43,14 @@ COUNT_COLUMNS = ["city", "state", "offence", "n", "lat", "lon"]
 
 
 def city_incidents(enriched: DataFrame) -> DataFrame:
-    """The narrow incident rows the city reports need, with population as a number."""
-    return enriched.select("city", "state", "offence", "offence_code", "yr",
-                           population_value("population").alias("pop"))
+    """The narrow incident rows the city reports need, with population as a number.
+
+    Raw rows carry the population as text and are parsed; typed rows already
+    hold a number.
+    """
+    numeric = isinstance(enriched.schema["population"].dataType, T.NumericType)
+    pop = F.col("population").cast("double") if numeric else population_value("population")
+    return enriched.select("city", "state", "offence", "offence_code", "yr", pop.alias("pop"))
 
 
 def _place_years(rows: DataFrame) -> DataFrame:

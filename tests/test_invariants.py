@@ -42,3 +42,31 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     one = counts.monthly_bias_counts(enrich_incidents(raw.coalesce(1), codes), None)
     many = counts.monthly_bias_counts(enrich_incidents(raw.repartition(17), codes), None)
     assert as_multiset(one.collect()) == as_multiset(many.collect())
+
+
+def test_reports_run_on_the_typed_year_partitioned_table(spark, odd, scratch):
+    import contextlib
+    import io
+    import os
+
+    from incidentscope.plans import city
+    from incidentscope.operators.geo import coordinates_by_place
+    from incidentscope.sources.ingest import type_incidents, write_typed
+    from incidentscope.sources.tables import place_coordinates
+
+    raw = incident_reports(spark, odd)
+    typed_path = os.path.join(scratch, "typed")
+    write_typed(type_incidents(raw), typed_path)
+    typed = spark.read.parquet(typed_path)
+    codes = load_code_tables(spark, odd)
+    from_raw = counts.monthly_bias_counts(enrich_incidents(raw, codes, ["bias"]), 2013)
+    report = counts.monthly_bias_counts(enrich_incidents(typed, codes, ["bias"]), 2013)
+    assert as_multiset(report.select(*from_raw.columns).collect()) == as_multiset(from_raw.collect())
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        report.explain("formatted")
+    assert "PartitionFilters: [isnotnull(yr" in plan.getvalue()
+    places = coordinates_by_place(place_coordinates(spark, odd))
+    want = city.city_rates_for_year(city.city_incidents(enrich_incidents(raw, codes, ["offence"])), places)
+    got = city.city_rates_for_year(city.city_incidents(enrich_incidents(typed, codes, ["offence"])), places)
+    assert as_multiset(got.collect()) == as_multiset(want.collect())

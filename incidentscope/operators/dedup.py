@@ -50,13 +50,45 @@ def merge_latest(current: DataFrame, batch: DataFrame, key: str = KEY,
     return latest_per_report(both, key, version, preference="__stored")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+# Marker file holding a curated table's bucket count; Spark readers skip names
+# starting with an underscore.
+BUCKET_MARKER = "_bucket_count"
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
     return fs.exists(p)
 
 
+def _write_bucket_count(spark: SparkSession, table: str, buckets: int) -> None:
+    jvm, _, fs = _fs(spark, table)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(table, BUCKET_MARKER), True)
+    try:
+        out.write(str(buckets).encode("ascii"))
+    finally:
+        out.close()
+
+
+def stored_bucket_count(spark: SparkSession, table: str) -> int | None:
+    """The bucket count a curated table was created with, if recorded."""
+    jvm, _, fs = _fs(spark, table)
+    marker = jvm.org.apache.hadoop.fs.Path(table, BUCKET_MARKER)
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
+        return int(reader.readLine().strip())
+    finally:
+        stream.close()
+
+
 def upsert_reports(spark: SparkSession, batch: DataFrame, table: str,
                    buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge a batch of submissions into the curated table at ``table``.
@@ -66,9 +98,15 @@ def upsert_reports(spark: SparkSession, batch: DataFrame, table: str,
     """
     # Deduplicate first (combined per task, safe under skew), then cluster the
     # now-unique rows by bucket so each bucket's files come from one task.
+    if _table_exists(spark, table):
+        stored = stored_bucket_count(spark, table)
+        if stored is not None and stored != buckets:
+            raise ValueError(f"{table} has {stored} buckets; upserting with {buckets} would "
+                             "place report ids in the wrong buckets")
     incoming = with_bucket(latest_per_report(batch), buckets).repartition(BUCKET)
     if not _table_exists(spark, table):
         incoming.write.mode("errorifexists").partitionBy(BUCKET).parquet(table)
+        _write_bucket_count(spark, table, buckets)
         return
     incoming = incoming.persist()
     try:

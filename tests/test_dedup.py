@@ -38,3 +38,15 @@ def test_older_version_never_replaces_newer(spark, scratch):
     upsert_reports(spark, new.select(*[c.split()[0] for c in schema.split(", ")]), path, buckets=4)
     upsert_reports(spark, old, path, buckets=4)
     assert [(r.report_id, r.offence_code) for r in read_curated(spark, path).collect()] == [(1, "B")]
+
+
+def test_bucket_count_is_recorded_and_enforced(spark, odd, scratch):
+    import pytest
+
+    from incidentscope.operators.dedup import stored_bucket_count
+    table = incident_reports(spark, odd)
+    path = os.path.join(scratch, "t")
+    upsert_reports(spark, table, path, buckets=8)
+    assert stored_bucket_count(spark, path) == 8
+    with pytest.raises(ValueError):
+        upsert_reports(spark, table, path, buckets=16)

@@ -91,9 +91,17 @@ def run_adhoc_incident_query(spark: SparkSession, folder: str, select=None, wher
 
 
 def adhoc_query_job(spark: SparkSession, folder: str, out: str, select, where=None,
-                    group_by=None) -> None:
-    """Run an ad-hoc query and write its result as one headerless CSV file."""
-    write_report(run_adhoc_incident_query(spark, folder, select, where, group_by), out)
+                    group_by=None, single_file: bool | None = None) -> None:
+    """Run an ad-hoc query and write its result as headerless CSV.
+
+    A grouped result is small and is written as one file by default. An
+    ungrouped select can be as large as the incident table, so by default it
+    is written as parallel part files rather than through one writer task.
+    """
+    if single_file is None:
+        single_file = bool(group_by)
+    write_report(run_adhoc_incident_query(spark, folder, select, where, group_by), out,
+                 single_file=single_file)
 
 
 ROUNDTRIP_SCHEMA = "bias string, state string, n bigint"

@@ -88,3 +88,14 @@ def test_written_enriched_table_is_partitioned_by_year(spark, small, scratch):
     jobs.write_enriched(spark, small, out)
     assert any(d.startswith("yr=") for d in os.listdir(out))
     assert spark.read.parquet(out).count() == incident_reports(spark, small).count()
+
+
+def test_adhoc_job_writes_grouped_results_as_one_file(spark, small, scratch):
+    grouped = os.path.join(scratch, "grouped")
+    jobs.adhoc_query_job(spark, small, grouped, jobs.DOCUMENTED_SELECT, jobs.DOCUMENTED_WHERE,
+                         jobs.DOCUMENTED_GROUP_BY)
+    assert len(glob.glob(os.path.join(grouped, "part-*"))) == 1
+    rows = os.path.join(scratch, "rows")
+    jobs.adhoc_query_job(spark, small, rows, ["report_id", "state"], "yr = 2015")
+    assert spark.read.csv(rows).count() == jobs.run_adhoc_incident_query(
+        spark, small, ["report_id", "state"], "yr = 2015").count()

@@ -55,12 +55,13 @@ def rate_by(df: DataFrame, keys: Sequence[str], population: str = "pop", per: fl
 def keep_members(df: DataFrame, members: DataFrame, key: str, max_members: int | None = None) -> DataFrame:
     """Keep rows whose ``key`` is in a computed set (null matches null).
 
-    With ``max_members`` the set is known to be that small (a top-k list) and
-    is shipped to every task; otherwise the planner picks the join.
+    ``max_members`` states that the set is known to be at most that small
+    (a top-k list, whose own limit is the bound); it is then shipped to every
+    task. Without it the planner picks the join.
     """
     side = members.select(F.col(key).alias("__member"))
     if max_members is not None:
-        side = F.broadcast(side.limit(max_members))
+        side = F.broadcast(side)
     return df.join(side, df[key].eqNullSafe(side["__member"]), "left_semi")
 
 

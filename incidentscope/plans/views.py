@@ -222,75 +222,93 @@ def count_reconciliation(enriched: DataFrame,
 # ---- runs over a folder of tables -------------------------------------------------------
 
 def run_offence_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total offences per offence label, flagged against the median, with positions."""
     return offence_totals(counts.run_offence_state_counts(spark, folder))
 
 
 def run_state_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total offences per state."""
     return state_totals(counts.run_offence_state_counts(spark, folder))
 
 
 def run_offender_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total offences per offender group without Unknown, with ascending positions."""
     return offender_totals(counts.run_state_offender_counts(spark, folder))
 
 
 def run_offender_stack_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, offences by offender group with the running total of a stacked bar."""
     return offender_stack_by_state(counts.run_state_offender_counts(spark, folder))
 
 
 def run_bias_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total offences per bias label, flagged against the median, with positions."""
     return bias_totals(counts.run_bias_state_counts(spark, folder))
 
 
 def run_dominant_bias_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The bias with the most offences in each state (ties kept), states ranked."""
     return dominant_bias_by_state(counts.run_bias_state_counts(spark, folder))
 
 
 def run_bias_offender_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero-filled bias by offender-group matrix for a heat map."""
     return bias_offender_matrix(counts.run_bias_offender_counts(spark, folder))
 
 
 def run_location_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total offences per location type, flagged against the mean, with positions."""
     return location_totals(counts.location_state_counts(decoded_incidents(spark, folder, ["location"])))
 
 
 def run_location_state_panels(spark: SparkSession, folder: str,
                               locations: Sequence[str] = DEFAULT_PANEL_LOCATIONS) -> DataFrame:
+    """Offences per state for the chosen location types."""
     rows = decoded_incidents(spark, folder, ["location"])
     return location_state_panels(counts.location_state_counts(rows), locations)
 
 
 def run_top_offence_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly counts of the ten largest offences, zero-filled."""
     return top_offence_timeline(counts.run_monthly_offence_counts(spark, folder))
 
 
 def run_offence_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Offences by calendar month and offence over all years, zero-filled."""
     return offence_seasonality(counts.run_monthly_offence_counts(spark, folder))
 
 
 def run_offender_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Offences per reporting year and offender group without Unknown, zero-filled."""
     return offender_yearly_trend(counts.run_monthly_offender_counts(spark, folder))
 
 
 def run_offender_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Offences by calendar month and offender group without Unknown, zero-filled."""
     return offender_seasonality(counts.run_monthly_offender_counts(spark, folder))
 
 
 def run_bias_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Offences per reporting year and bias, zero-filled."""
     return bias_yearly_trend(counts.run_monthly_bias_counts(spark, folder, after_year=None))
 
 
 def run_bias_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Offences by calendar month and bias over all years, zero-filled."""
     return bias_seasonality(counts.run_monthly_bias_counts(spark, folder, after_year=None))
 
 
 def run_offence_month_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per offence with a count column for each calendar month."""
     return offence_month_pivot(counts.run_monthly_offence_counts(spark, folder))
 
 
 def run_report_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 rows of the monthly bias report after 2013, largest counts first."""
     return report_preview(counts.run_monthly_bias_counts(spark, folder))
 
 
 def run_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every unfiltered count report adds up to the counted incidents."""
     return count_reconciliation(decoded_incidents(spark, folder, ["offence", "location", "bias",
                                                                   "offender"]))

@@ -96,8 +96,11 @@ def geocode_refresh_job(spark: SparkSession, folder: str, out_dir: str) -> dict[
     write_report(found, paths["coordinates"], header=True)
     failures = geocode_failures(candidates)
     write_report(failures, paths["failures"], header=True)
-    for row in failures.groupBy("reason").count().collect():
-        log.warning("geocoding left %d place(s) unresolved: %s", row["count"], row["reason"])
+    # One log line per status (at most three); the reasons of single places are in the file.
+    unresolved = candidates.where(F.col("status") != "OK").groupBy("status").count()
+    for row in unresolved.collect():
+        log.warning("geocoding left %d place(s) unresolved with status %s (details in %s)",
+                    row["count"], row["status"], paths["failures"])
     return paths
 
 

@@ -4,6 +4,7 @@ ad-hoc queries, CSV round trips, the dashboard export and the curated table."""
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,9 @@ def run_report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return report_roundtrip(spark, counts.run_bias_state_counts(spark, folder), path)
 
 
+# Dashboard reports written at the same time.
+EXPORT_WRITERS = 4
+
 # Reports the dashboard reads, with their schemas.
 DASHBOARD_REPORTS = {
     "offence_state_counts": "offence string, state string, n bigint",
@@ -187,17 +191,25 @@ def dashboard_input_export(spark: SparkSession, folder: str, out_dir: str) -> di
     """Write each dashboard report as ``<out_dir>/<report>.csv``; returns the files.
 
     The decoded incident rows are read once and kept (memory, spilling to
-    disk) for all ten reports, then released.
+    disk) for all ten reports, then released. The reports are small and
+    independent, so up to ``EXPORT_WRITERS`` of them are written at the same
+    time as concurrent Spark jobs.
     """
     enriched = decoded_incidents(spark, folder, ALL_LABELS).select(
         "yr", "month", "city", "state", "population", "offence_code", "offence", "location",
         "bias", "offender").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        files = {}
-        for name, df in dashboard_reports(spark, folder, enriched).items():
-            target = os.path.join(out_dir, f"{name}.csv")
-            write_named_csv(spark, df, target, os.path.join(out_dir, f"_staging_{name}"))
-            files[name] = target
+        enriched.count()  # fill the cache once, before the writers share it
+        reports = dashboard_reports(spark, folder, enriched)
+        files = {name: os.path.join(out_dir, f"{name}.csv") for name in reports}
+
+        def export(name: str) -> None:
+            write_named_csv(spark, reports[name], files[name],
+                            os.path.join(out_dir, f"_staging_{name}"))
+
+        with ThreadPoolExecutor(max_workers=EXPORT_WRITERS) as pool:
+            for done in [pool.submit(export, name) for name in reports]:
+                done.result()
         return files
     finally:
         enriched.unpersist()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentscope.functions.columns import clean_label
-from incidentscope.sources.tables import read_table
+from incidentscope.sources.tables import read_table, table_path
 
 # lookup name -> (table, code column, label column, incident column holding the code)
 CODE_TABLES = {
@@ -81,21 +81,47 @@ def check_code_tables(tables: dict[str, DataFrame], max_rows: int = MAX_BROADCAS
     return {name: (stats[name]["rows"] if name in stats else 0) for name in tables}
 
 
+# Verdicts of earlier checks in this process, keyed by session and by the
+# exact files checked (path, length, modification time).
+_CHECKED: dict = {}
+
+
+def _files_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Length and modification time of every file of a table, from file-system metadata."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def load_code_tables(spark: SparkSession, folder: str, names: tuple = LOOKUP_NAMES,
                      check: bool = True) -> CodeTables:
     """Read the named code tables of a folder (all four by default).
 
     With ``check`` (the default) one small job verifies that every code is
     unique within its table and that each table is small enough to broadcast.
+    The verdict is remembered for the session as long as the tables' files are
+    unchanged, so a program running many reports checks them once.
     """
     frames = {}
     for name in names:
         table, code, label, _ = CODE_TABLES[name]
-        frames[name] = normalise_code_table(read_table(spark, folder, table), code, label)
+        raw = read_table(spark, folder, table, schema=f"{code} string, {label} string")
+        frames[name] = normalise_code_table(raw, code, label)
     safe = True
-    if check:
-        sizes = check_code_tables(frames)
-        safe = all(n <= MAX_BROADCAST_CODES for n in sizes.values())
+    if check and frames:
+        key = (spark.sparkContext.applicationId,
+               tuple((name, _files_fingerprint(spark, table_path(folder, CODE_TABLES[name][0])))
+                     for name in names))
+        if key not in _CHECKED:
+            sizes = check_code_tables(frames)
+            _CHECKED[key] = all(n <= MAX_BROADCAST_CODES for n in sizes.values())
+        safe = _CHECKED[key]
     return CodeTables(frames=frames, broadcast_safe=safe)
 
 

@@ -65,8 +65,9 @@ def combined_lookup(frames: dict[str, DataFrame]) -> DataFrame:
 
 def run_lookup_load(spark: SparkSession, folder: str) -> DataFrame:
     """The four code tables of a folder as one checked lookup."""
-    frames = {name: normalise_code_table(read_table(spark, folder, table), code, label)
-              for name, (table, code, label, _) in CODE_TABLES.items()}
+    frames = {name: normalise_code_table(
+        read_table(spark, folder, table, schema=f"{code} string, {label} string"), code, label)
+        for name, (table, code, label, _) in CODE_TABLES.items()}
     return combined_lookup(frames)
 
 

@@ -29,9 +29,14 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table of the folder."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """One Parquet table of the folder.
+
+    A declared ``schema`` (DDL) skips reading file footers to infer one, which
+    matters for the many small reads of fixed-shape tables.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(folder, name))
 
 
 def incident_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -261,3 +261,18 @@ def test_keep_members_matches_null_keys(spark):
     df = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, n long")
     members = spark.createDataFrame([(None,), ("a",)], "k string")
     assert sorted(r.n for r in keep_members(df, members, "k", max_members=10).collect()) == [1, 2]
+
+
+def test_code_tables_are_rechecked_when_their_files_change(spark, scratch):
+    # Made-up code tables written to a fresh folder.
+    from incidentscope.operators.lookups import load_code_tables
+    folder = os.path.join(scratch, "codes")
+    rows = [("X", "a")]
+    spark.createDataFrame(rows, "offence_code string, offence_label string") \
+        .write.parquet(os.path.join(folder, "offence_codes.parquet"))
+    assert load_code_tables(spark, folder, names=("offence",)).broadcast_safe
+    assert load_code_tables(spark, folder, names=("offence",)).broadcast_safe
+    spark.createDataFrame([("X", "b")], "offence_code string, offence_label string") \
+        .write.mode("append").parquet(os.path.join(folder, "offence_codes.parquet"))
+    with pytest.raises(CodeTableError):
+        load_code_tables(spark, folder, names=("offence",))

@@ -26,6 +26,9 @@ MAP_ZOOM = 4
 # Zoom levels an interactive web map offers.
 MIN_ZOOM = 0
 MAX_ZOOM = 18
+# Centroids are rounded to 1e-10 degrees (about 0.01 mm), so that they do not
+# depend on the order in which a cell's points were added up.
+CENTROID_DECIMALS = 10
 
 
 def coordinates_by_place(coords: DataFrame, address: str = "address") -> DataFrame:
@@ -165,8 +168,11 @@ def cluster_points(points: DataFrame, zoom: int = MAP_ZOOM,
     """Points grouped into screen cells: count and centroid per occupied cell."""
     return (with_cells(points, zoom, cell_px)
             .groupBy("cell_x", "cell_y")
-            .agg(F.count(F.lit(1)).alias("points"), F.avg("lat").alias("lat"),
-                 F.avg("lon").alias("lon")))
+            .agg(F.count(F.lit(1)).alias("points"), _centroid("lat"), _centroid("lon")))
+
+
+def _centroid(col: str):
+    return F.round(F.avg(col), CENTROID_DECIMALS).alias(col)
 
 
 def density_grid(points: DataFrame, weight: str = "n", zoom: int = MAP_ZOOM,
@@ -194,8 +200,7 @@ def cluster_hierarchy(points: DataFrame, min_zoom: int = MIN_ZOOM, max_zoom: int
     cells = levels.withColumns({"cell_x": mercator_cell_x("lon", zoom, cell_px),
                                 "cell_y": mercator_cell_y("lat", zoom, cell_px)})
     clusters = (cells.groupBy("zoom", "cell_x", "cell_y")
-                .agg(F.count(F.lit(1)).alias("points"), F.avg("lat").alias("lat"),
-                     F.avg("lon").alias("lon")))
+                .agg(F.count(F.lit(1)).alias("points"), _centroid("lat"), _centroid("lon")))
     has_parent = zoom > F.lit(min_zoom)
     return clusters.select(
         "zoom", "cell_x", "cell_y", "points", "lat", "lon",

@@ -1,4 +1,5 @@
 -- Per agency: rows, distinct reports, zero-incident rows, rows arriving over 90 days late.
+-- Timestamps are returned as UTC wall-clock values.
 WITH dated AS (
   SELECT *, CASE WHEN length(incident_date) = 8 AND regexp_full_match(incident_date, '[0-9]{8}')
                  THEN CAST(try_strptime(incident_date, '%Y%m%d') AS DATE) END AS d
@@ -12,5 +13,6 @@ per_agency AS (
   FROM dated GROUP BY agency_id
 )
 SELECT p.agency_id, a.agency_name, a.agency_type, a.state_code AS state, p.rows, p.reports,
-  p.zero_incident_rows, p.late_rows, p.first_submitted, p.last_submitted
+  p.zero_incident_rows, p.late_rows,
+  p.first_submitted AT TIME ZONE 'UTC' AS first_submitted, p.last_submitted AT TIME ZONE 'UTC' AS last_submitted
 FROM per_agency p LEFT JOIN agencies a ON p.agency_id = a.agency_id

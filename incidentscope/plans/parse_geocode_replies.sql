@@ -1,5 +1,6 @@
 -- Status and first-candidate coordinates of each stored geocoder reply.
-SELECT address, requested_at,
+-- Timestamps are returned as UTC wall-clock values.
+SELECT address, requested_at AT TIME ZONE 'UTC' AS requested_at,
     CASE WHEN jb IS NULL THEN 'ERROR'
          WHEN json_type(jb) = 'ARRAY' AND json_array_length(jb) > 0 THEN 'OK'
          WHEN json_type(jb) = 'ARRAY' THEN 'NOT_FOUND'

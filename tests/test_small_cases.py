@@ -276,3 +276,30 @@ def test_code_tables_are_rechecked_when_their_files_change(spark, scratch):
         .write.mode("append").parquet(os.path.join(folder, "offence_codes.parquet"))
     with pytest.raises(CodeTableError):
         load_code_tables(spark, folder, names=("offence",))
+
+
+def test_gazetteer_picks_best_us_candidate(spark):
+    # Made-up places and gazetteer candidates, including a foreign decoy and a broken row.
+    from incidentscope.operators.geo import geocode_places
+    places = spark.createDataFrame([("A", "ST", "A, ST"), ("B", "ST", "B, ST"), ("C", "ST", "C, ST")],
+                                   "city string, state string, address string")
+    gaz = spark.createDataFrame([
+        ("A, ST", "us", 2, 1.0, 1.0), ("A, ST", "us", 1, 5.0, 5.0), ("A, ST", "us", 1, 4.0, 9.0),
+        ("A, ST", "fr", 0, 0.0, 0.0),
+        ("B, ST", "us", 1, None, 3.0), ("B, ST", None, 1, 2.0, 2.0),
+        ("C, ST", "US", 1, 1.0, 1.0),
+    ], "address string, country string, candidate_rank int, lat double, lon double")
+    got = [tuple(r) for r in geocode_places(places, gaz).collect()]
+    assert got == [("A, ST", "A", "ST", 4.0, 9.0, 1)]
+
+
+def test_reply_edge_cases(spark):
+    # Made-up reply bodies: numbers instead of strings, scalars, nulls inside the list.
+    replies = spark.createDataFrame([
+        ("A", '[{"lat": 1.25, "lon": -3}]'), ("B", '"just text"'), ("C", "null"),
+        ("D", "[null]"), ("E", '{"error": null}'), ("F", ""),
+    ], "address string, body string").withColumn("requested_at", F.lit(TS))
+    got = {r.address: (r.status, r.lat, r.lon, r.error) for r in parse_geocode_replies(replies).collect()}
+    assert got == {"A": ("OK", 1.25, -3.0, None), "B": ("ERROR", None, None, None),
+                   "C": ("ERROR", None, None, None), "D": ("OK", None, None, None),
+                   "E": ("ERROR", None, None, None), "F": ("ERROR", None, None, None)}

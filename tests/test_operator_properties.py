@@ -86,3 +86,40 @@ def test_running_total_follows_label_order(spark, rows):
             acc += n
             want[(r, c)] = acc
     assert got == want
+
+
+INCIDENT_ROWS = st.lists(st.tuples(
+    st.sampled_from(["TOWN", "CITY", None]),           # city
+    st.sampled_from(["2014", "2015", " 2015", None]),  # reporting year as filed
+    st.sampled_from(["1000", "2000", "0", "N/A", None, " 500 "]),  # population as filed
+    st.sampled_from(["X", "Y", None]),                  # offence code
+), min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(INCIDENT_ROWS)
+def test_city_rates_for_year_match_brute_force(spark, rows):
+    # Made-up incidents in two cities; both cities are located.
+    from pyspark.sql import functions as F
+
+    from incidentscope.operators.geo import coordinates_by_place
+    from incidentscope.plans import city
+
+    df = spark.createDataFrame(rows, "city string, master_year string, population string, "
+                                     "offence_code string") \
+        .withColumns({"state": F.lit("ST"), "offence": F.col("offence_code")})
+    df = df.withColumn("yr", F.trim("master_year").try_cast("int"))
+    places = coordinates_by_place(spark.createDataFrame(
+        [("TOWN, ST", 1.0, 2.0), ("CITY, ST", 3.0, 4.0)], "address string, lat double, lon double"))
+    got = {(r.city, r.offence, r.rate) for r in
+           city.city_rates_for_year(city.city_incidents(df), places, 2015).collect()}
+
+    groups = defaultdict(int)
+    for c, y, p, o in rows:
+        year = y.strip(" ") if y is not None else None
+        if c is None or year != "2015":
+            continue
+        pop = float(p.strip(" ")) if p is not None and p.strip(" ").isdigit() else None
+        groups[(c, o, pop)] += 1 if o is not None else 0
+    want = {(c, o, n / pop * 1000) for (c, o, pop), n in groups.items() if pop}
+    assert got == want

@@ -46,3 +46,19 @@ def test_city_report_aggregates_before_attaching_coordinates(spark, small):
     join_at = head.find("Join")
     aggregate_at = head.rfind("HashAggregate")
     assert join_at != -1 and aggregate_at > join_at
+
+
+def _incident_scans(plan: str) -> int:
+    return sum(1 for line in plan.splitlines()
+               if line.startswith("Location:") and "incident_reports.parquet" in line)
+
+
+def test_validation_report_scans_incidents_once(spark, small):
+    plan = formatted_plan(audits.run_incident_validation_report(spark, small))
+    assert _incident_scans(plan) == 1
+
+
+def test_reconciliation_scans_incidents_once(spark, small):
+    plan = formatted_plan(views.run_count_reconciliation(spark, small))
+    assert _incident_scans(plan) == 1
+    assert "Expand" in plan

@@ -303,3 +303,19 @@ def test_reply_edge_cases(spark):
     assert got == {"A": ("OK", 1.25, -3.0, None), "B": ("ERROR", None, None, None),
                    "C": ("ERROR", None, None, None), "D": ("OK", None, None, None),
                    "E": ("ERROR", None, None, None), "F": ("ERROR", None, None, None)}
+
+
+def test_late_arrival_boundaries(spark):
+    # Made-up submissions around the 90-day limit after 2015-01-01.
+    from incidentscope.operators.quality import late_arrival_summary, late_rows
+    rows = [
+        ("20150101", datetime.datetime(2015, 4, 1, 0, 0, 0)),   # exactly 90 days: not late
+        ("20150101", datetime.datetime(2015, 4, 1, 0, 0, 1)),   # one second later: late
+        ("20150101", datetime.datetime(2015, 1, 1, 23, 59, 59)),
+        ("20150231", datetime.datetime(2016, 1, 1)),            # not a real day: ignored
+    ]
+    raw = incidents(spark, [{"incident_date": d, "submitted_at": ts} for d, ts in rows])
+    summary = late_arrival_summary(raw).collect()
+    assert [(r.incident_year, r.incident_month, r.rows, r.late_rows, r.max_lag_days) for r in summary] \
+        == [(2015, 1, 3, 1, 90)]
+    assert [r.lag_days_actual for r in late_rows(raw).collect()] == [90]

@@ -54,11 +54,12 @@ def adam(gradient, start: np.ndarray, steps: int = 400, rate: float = 0.05) -> n
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float, odds: float) -> np.ndarray:
     """Weights and, last, the intercept; both labels weigh the same, then the intercept is moved to ``odds``."""
+    x = np.asarray(x, dtype=np.float32)
     weight = np.where(y == 1, 0.5 / max((y == 1).sum(), 1), 0.5 / max((y == 0).sum(), 1))
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        off = weight * (sigmoid(x @ w[:-1] + w[-1]) - y)
-        return np.append(x.T @ off + penalty * w[:-1], off.sum())
+        off = weight * (sigmoid(x @ w[:-1].astype(np.float32) + w[-1]) - y)
+        return np.append(off.astype(np.float32) @ x + penalty * w[:-1], off.sum())
 
     w = adam(gradient, np.zeros(x.shape[1] + 1))
     w[-1] += odds

@@ -30,7 +30,7 @@ SAMPLE = 2000
 SAMPLE_LINES = 200
 THRESHOLD = 0.3
 
-_OWN = 10
+_OWN = 11
 FEATURES = 3 * _OWN + 1
 
 _UPPER, _DIGIT, _SYMBOL = (np.zeros(256, dtype=bool) for _ in range(3))
@@ -71,6 +71,9 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins[word_a] = ends[word_b - 1] = True
     words = np.maximum(total(begins), 1)
     odd_end = total(ends & (_SYMBOL[data] | (data == 33)))
+    word_hashes = hash_spans(data, word_a, word_b)
+    again = np.zeros(len(data), dtype=bool)
+    again[word_a[1:][word_hashes[1:] == word_hashes[:-1]]] = True
     hashes = hash_spans(data, a, b)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     keyed = hashes + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -78,7 +81,8 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     own = np.stack([
         np.log1p(length) / 8, total(_UPPER[data]) / share, total(_DIGIT[data]) / share, 4 * total(_SYMBOL[data]) / share,
         odd_end / words, np.minimum(length / words / 10, 3), (length == 0).astype(float),
-        (count[inverse] > 1) & (length > 0), 4 * total(data == 33) / share, np.minimum(words / 5, 1)], axis=1)
+        (count[inverse] > 1) & (length > 0), 4 * total(data == 33) / share, np.minimum(words / 5, 1),
+        total(again) / words], axis=1)
     before, after = np.zeros_like(own), np.zeros_like(own)
     before[1:], after[:-1] = own[:-1], own[1:]
     before[first[:-1]] = 0

@@ -173,6 +173,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, part_chars: i
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
 
 
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in which no benchmark item occurs. Those without an id stay."""
+    found = find_contamination(documents, benchmark).where(F.size("hit_words") > 0).select("doc_id").distinct()
+    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+
+
 def run_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: words, hit words, items that occur and a digest of their ids."""
     found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -13,14 +13,13 @@ class EliasFano:
     ``data`` can be any byte array, such as a memory-mapped file.
     """
 
-    HEADER = 16
-
     def __init__(self, data: np.ndarray):
         self.count, self.width = (int(x) for x in data[:16].view("<u8"))
         low_bytes = -(-self.count * self.width // 8) + 8
         self.low = data[16:16 + low_bytes]
         ones = np.flatnonzero(np.unpackbits(data[16 + low_bytes:], bitorder="little"))[:self.count]
         self.high = ones - np.arange(self.count)
+        self.begins: np.ndarray | None = None
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
@@ -52,15 +51,21 @@ class EliasFano:
     def successor(self, wanted: np.ndarray) -> np.ndarray:
         """For each number, the place of the first value that isn't smaller; ``count`` if there is none.
 
-        The high bits lead to the few values that share them, the low bits decide among these.
+        The high bits lead to the values that share them, halving these finds the place by the low bits.
         """
-        high = (wanted >> np.uint64(self.width)).astype(np.int64)
-        at, end = np.searchsorted(self.high, high), np.searchsorted(self.high, high, side="right")
+        if self.begins is None:
+            sizes = np.bincount(self.high, minlength=1)
+            self.begins = np.concatenate([[0], np.cumsum(sizes), [self.count]]).astype(np.int32)
+        high = np.minimum(wanted >> np.uint64(self.width), np.uint64(len(self.begins) - 2)).astype(np.int64)
+        at, end = self.begins[high].astype(np.int64), self.begins[high + 1].astype(np.int64)
         open_ = np.flatnonzero(at < end)
         while len(open_):
-            open_ = open_[self[at[open_]] < wanted[open_]]
-            at[open_] += 1
-            open_ = open_[at[open_] < end[open_]]
+            low, top, value = at[open_], end[open_], wanted[open_]
+            middle = (low + top) >> 1
+            smaller = self[middle] < value
+            at[open_] = low = np.where(smaller, middle + 1, low)
+            end[open_] = top = np.where(smaller, top, middle)
+            open_ = open_[low < top]
         return at
 
     def find(self, wanted: np.ndarray) -> np.ndarray:

@@ -92,8 +92,18 @@ def tokenize(rows: pa.Table | pa.RecordBatch) -> Tokens:
     return Tokens(tokens, before, first, np.repeat(~column.to_numpy(zero_copy_only=False).astype(bool), counts + 1))
 
 
-def _pairs(t: Tokens) -> np.ndarray:
-    return mix(t.before * np.uint64(0x9FB21C651E98DF25) + t.tokens) >> np.uint64(64 - KEY_BITS)
+def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9FB21C651E98DF25) + tokens) >> np.uint64(64 - KEY_BITS)
+
+
+def _count(keys: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys (below 2**63) in order, and how often each occurs in training."""
+    marked = np.sort((keys << np.uint64(1)) | training)
+    keys = marked >> np.uint64(1)
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    if not len(first):
+        return keys, first
+    return keys[first], np.add.reduceat((marked & np.uint64(1)).astype(np.int64), first)
 
 
 def _in_ranges(keys: np.ndarray, counts: np.ndarray, ranges: int, block: int, level: int) -> Iterator[tuple]:
@@ -159,17 +169,17 @@ def count_totals(documents: DataFrame, ranges: int) -> Totals:
 
 def _count_block(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     """Own training counts of all words and pairs of each block, those without any included."""
-    kept: dict[int, list[pa.RecordBatch]] = {}
+    kept: dict[int, list[tuple[np.ndarray, ...]]] = {}
     for batch in batches:
         block = batch["block"].to_numpy()
         for b in np.unique(block).tolist():
             t = tokenize(batch.filter(pa.array(block == b)))
-            kept.setdefault(b, []).append((t.tokens, _pairs(t), t.training))
+            kept.setdefault(b, []).append((t.tokens, _pair_keys(t.before, t.tokens), t.training))
     for b, parts in kept.items():
         training = np.concatenate([p[2] for p in parts])
         for level in (1, 2):
-            keys, place = np.unique(np.concatenate([p[level - 1] for p in parts]), return_inverse=True)
-            yield _as_batch(list(_in_ranges(keys, np.bincount(place, training), ranges, b, level)))
+            keys, counts = _count(np.concatenate([p[level - 1] for p in parts]), training)
+            yield _as_batch(list(_in_ranges(keys, counts, ranges, b, level)))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,40 +224,41 @@ class Trie:
         self.single, self.back_off, self.both = (np.frombuffer(x.tobytes(), dtype="<u2") for x in levels[3:])
 
     def score(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """log10 p(word | context), given as hashes that the trie knows."""
-        h, w = self.words.find(context), self.words.find(word)
-        has = self.pointers[h + 1] > self.pointers[h]
-        child = np.full(len(h), -1, dtype=np.int64)
-        child[has] = self.successors.find(h[has].astype(np.uint64) * self.size + w[has].astype(np.uint64))
-        code = np.where(child >= 0, self.both[child] if len(self.both) else 0, self.back_off[h].astype(np.int64) + self.single[w])
+        """log10 p(word | context), both given as places among the trie's words."""
+        has = np.flatnonzero(np.diff(self.pointers.values().astype(np.int64))[context])
+        child = np.full(len(context), -1, dtype=np.int64)
+        child[has] = self.successors.find(context[has].astype(np.uint64) * self.size + word[has].astype(np.uint64))
+        code = self.back_off[context].astype(np.int64) + self.single[word]
+        found = np.flatnonzero(child >= 0)
+        code[found] = self.both[child[found]]
         return code / -_SCALE
 
 
-def _totals_of(keys: np.ndarray, own: np.ndarray, updates: pa.Table, level: int) -> np.ndarray:
-    total = own.astype(np.int64)
+def _with_updates(keys: np.ndarray, own: np.ndarray, updates: pa.Table, level: int) -> np.ndarray:
+    """Total counts of keys, which needn't be sorted."""
+    total, order = own.astype(np.int64), np.argsort(keys)
+    ordered = keys[order]
     for i in np.flatnonzero(updates["level"].to_numpy() == level).tolist():
         changed, now = _unpack(updates["keys"][i], updates["counts"][i])
-        total[np.searchsorted(keys, changed)] = now
+        total[order[np.searchsorted(ordered, changed)]] = now
     return total
 
 
 def score_block(rows: pa.Table, updates: pa.Table, totals: Totals) -> pa.Table:
     """Scores of the texts of one block, given the totals that differ from its own counts."""
     t = tokenize(rows)
-    words, place = np.unique(t.tokens, return_inverse=True)
-    counts = _totals_of(words, np.bincount(place, t.training), updates, 1)
-    pairs, example, pair_place = np.unique(_pairs(t), return_index=True, return_inverse=True)
-    pair_counts = _totals_of(pairs, np.bincount(pair_place, t.training), updates, 2)
-
-    known = np.union1d(words, [START])
-    known_counts = np.zeros(len(known), dtype=np.int64)
-    known_counts[np.searchsorted(known, words)] = counts
-    context, word = t.before[example], t.tokens[example]
+    words, place = np.unique(np.append(t.tokens, START), return_inverse=True)
+    place, start = place[:-1], place[-1]
+    counts = _with_updates(words, np.bincount(place, t.training, len(words)), updates, 1)
+    before = np.empty_like(place)
+    before[1:] = place[:-1]
+    before[t.first[:-1]] = start
+    pairs, own = _count((before * len(words) + place).astype(np.uint64), t.training)
+    context, word = np.divmod(pairs.astype(np.int64), len(words))
+    pair_counts = _with_updates(_pair_keys(words[context], words[word]), own, updates, 2)
     seen = np.flatnonzero(pair_counts)
-    a, b = np.searchsorted(known, context[seen]), np.searchsorted(known, word[seen])
-    order = np.lexsort((b, a))
-    trie = Trie(known, known_counts, a[order], b[order], pair_counts[seen][order], totals)
-    scores = trie.score(context, word)[pair_place]
+    trie = Trie(words, counts, context[seen], word[seen], pair_counts[seen], totals)
+    scores = trie.score(before, place)
     base = (np.log10(counts + ADD) - np.log10(totals.spread))[place]
     starts = t.first[:-1]
     return pa.table({

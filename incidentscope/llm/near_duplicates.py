@@ -250,6 +250,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The documents without near-duplicates: of each group the one with the smallest ``doc_id``, once.
+
+    Documents without an id stay.
+    """
+    kept = near_duplicates(documents).where("kept and doc_id is not null").select("doc_id").distinct()
+    known = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return known.unionByName(documents.where("doc_id is null"))
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the folder's ``documents``."""
     return near_duplicates(read_table(spark, folder, "documents"))

@@ -169,6 +169,14 @@ def find_personal_data(documents: DataFrame, masked: bool = False) -> DataFrame:
     return documents.mapInArrow(run, T.StructType([*fields, T.StructField("spans", T.ArrayType(span))]))
 
 
+def mask_personal_data(documents: DataFrame) -> DataFrame:
+    """The documents with personal data replaced by its kind; ``n_chars`` follows the new text."""
+    masked = find_personal_data(documents, masked=True)
+    if "n_chars" in documents.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return masked.select(*documents.columns)
+
+
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number of findings of each base kind, their digest, and all findings."""
     found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))

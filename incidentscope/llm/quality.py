@@ -171,17 +171,20 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
     return Model(w[:-4], w[-4:].reshape(2, 2), curve)
 
 
+def quality_scores(texts: pa.Array, model: Model) -> np.ndarray:
+    """How likely each text is good, from 0 to 1."""
+    x, length, first = line_features(texts)
+    good, _ = good_lines(x @ model.weights, model.follow, first)
+    return sigmoid(_raw(good, length, first) * model.curve[0] + model.curve[1])
+
+
 def score_quality(documents: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, score)``: how likely each document is good, from 0 to 1."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch):
-                x, length, first = line_features(rows["text"])
-                good, _ = good_lines(x @ model.weights, model.follow, first)
-                score = sigmoid(_raw(good, length, first) * model.curve[0] + model.curve[1])
-                kept = [rows[c] for c in rows.schema.names if c != "text"]
-                yield pa.RecordBatch.from_arrays([*kept, pa.array(score)],
-                                                 [*(c for c in rows.schema.names if c != "text"), "score"])
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(quality_scores(rows["text"], model))],
+                                                 ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
@@ -193,3 +196,16 @@ def run_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def keep_good(documents: DataFrame, training: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that aren't rejected, learnt from labelled ``training`` documents; rows are kept as they are."""
+    model = train(training, labels)
+    names = documents.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch):
+                yield rows.filter(pa.array(quality_scores(rows["text"], model) >= THRESHOLD)).select(names)
+
+    return documents.mapInArrow(run, documents.schema)

@@ -43,7 +43,7 @@ ADD = 0.1
 #: M: how many observations the single-word probabilities count for after each word.
 PRIOR = 2000.0
 #: Characters of text in a block, on average.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 6_000_000
 
 KEY_BITS = 56
 END, START = np.uint64(1), np.uint64(2)
@@ -106,9 +106,14 @@ def _count(keys: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[first], np.add.reduceat((marked & np.uint64(1)).astype(np.int64), first)
 
 
+def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Which of the equal ranges of hashes a key lies in."""
+    return (keys >> np.uint64(KEY_BITS - 32)).astype(np.int64) * ranges >> 32
+
+
 def _in_ranges(keys: np.ndarray, counts: np.ndarray, ranges: int, block: int, level: int) -> Iterator[tuple]:
     """Sorted keys and their counts, packed for each range of keys that has some."""
-    part = (keys >> np.uint64(KEY_BITS - 32)).astype(np.int64) * ranges >> 32
+    part = _range_of(keys, ranges)
     edges = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]])
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
         if a < b:
@@ -117,13 +122,21 @@ def _in_ranges(keys: np.ndarray, counts: np.ndarray, ranges: int, block: int, le
 
 def _pack(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
     base = keys[:1].astype("<u8").tobytes()
-    return base + EliasFano.encode(keys - keys[0]).tobytes(), zlib.compress(counts.astype("<u8").tobytes(), 1)
+    return base + EliasFano.encode(keys - keys[0]).tobytes(), _pack_counts(counts)
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    return zlib.compress(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack_counts(counts: pa.Scalar) -> np.ndarray:
+    rows = np.frombuffer(zlib.decompress(counts.as_buffer()), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(rows.T).view("<u8").ravel().astype(np.int64)
 
 
-def _unpack(keys: pa.Scalar, counts: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+def _unpack_keys(keys: pa.Scalar) -> np.ndarray:
     data = np.frombuffer(keys.as_buffer(), dtype=np.uint8)
-    return (EliasFano(data[8:]).values() + data[:8].view("<u8")[0],
-            np.frombuffer(zlib.decompress(counts.as_buffer()), dtype="<u8").astype(np.int64))
+    return EliasFano(data[8:]).values() + data[:8].view("<u8")[0]
 
 
 def _as_batch(found: list[tuple]) -> pa.RecordBatch:
@@ -158,7 +171,7 @@ def count_totals(documents: DataFrame, ranges: int) -> Totals:
                 if which < 0:
                     n = sum(rows["block"].slice(a, b - a).to_pylist())
                 else:
-                    n = len(np.unique(np.concatenate([_unpack(rows["keys"][i], rows["counts"][i])[0] for i in range(a, b)])))
+                    n = len(np.unique(np.concatenate([_unpack_keys(rows["keys"][i]) for i in range(a, b)])))
                 yield pa.RecordBatch.from_arrays([pa.array([min(which, 0)]), pa.array([n])], ["what", "n"])
 
     found = (documents.select("text", "held_out").mapInArrow(words, _COUNTS).repartition("range").sortWithinPartitions("range")
@@ -183,10 +196,10 @@ def _count_block(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, the totals that differ from its own counts."""
+    """For each block, which of its keys have another total than its own count, a bit each, and these totals."""
     for rows, first, _ in whole_groups(batches, ["range", "level"]):
         for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-            parts = [_unpack(rows["keys"][i], rows["counts"][i]) for i in range(a, b)]
+            parts = [(_unpack_keys(rows["keys"][i]), _unpack_counts(rows["counts"][i])) for i in range(a, b)]
             _, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
             total = np.bincount(place, np.concatenate([p[1] for p in parts])).astype(np.int64)
             out, at = [], 0
@@ -196,7 +209,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 other = now != own
                 if other.any():
                     out.append((rows["range"][i].as_py(), rows["block"][i].as_py(), rows["level"][i].as_py(),
-                                *_pack(keys[other], now[other])))
+                                np.packbits(other).tobytes(), _pack_counts(now[other])))
             yield _as_batch(out)
 
 
@@ -234,28 +247,32 @@ class Trie:
         return code / -_SCALE
 
 
-def _with_updates(keys: np.ndarray, own: np.ndarray, updates: pa.Table, level: int) -> np.ndarray:
-    """Total counts of keys, which needn't be sorted."""
-    total, order = own.astype(np.int64), np.argsort(keys)
-    ordered = keys[order]
+def _with_updates(keys: np.ndarray, own: np.ndarray, updates: pa.Table, level: int, ranges: int) -> np.ndarray:
+    """Total counts of all keys of a block."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    total = np.bincount(place, own, len(distinct)).astype(np.int64)
+    edges = np.searchsorted(_range_of(distinct, ranges), np.arange(ranges + 1))
     for i in np.flatnonzero(updates["level"].to_numpy() == level).tolist():
-        changed, now = _unpack(updates["keys"][i], updates["counts"][i])
-        total[order[np.searchsorted(ordered, changed)]] = now
-    return total
+        part = updates["range"][i].as_py()
+        bits = np.unpackbits(np.frombuffer(updates["keys"][i].as_buffer(), dtype=np.uint8))
+        total[edges[part] + np.flatnonzero(bits)] = _unpack_counts(updates["counts"][i])
+    return total[place]
 
 
-def score_block(rows: pa.Table, updates: pa.Table, totals: Totals) -> pa.Table:
+def score_block(rows: pa.Table, updates: pa.Table, totals: Totals, ranges: int) -> pa.Table:
     """Scores of the texts of one block, given the totals that differ from its own counts."""
     t = tokenize(rows)
     words, place = np.unique(np.append(t.tokens, START), return_inverse=True)
     place, start = place[:-1], place[-1]
-    counts = _with_updates(words, np.bincount(place, t.training, len(words)), updates, 1)
+    counts = np.bincount(place, t.training, len(words)).astype(np.int64)
+    real = np.arange(len(words)) != start
+    counts[real] = _with_updates(words[real], counts[real], updates, 1, ranges)
     before = np.empty_like(place)
     before[1:] = place[:-1]
     before[t.first[:-1]] = start
     pairs, own = _count((before * len(words) + place).astype(np.uint64), t.training)
     context, word = np.divmod(pairs.astype(np.int64), len(words))
-    pair_counts = _with_updates(_pair_keys(words[context], words[word]), own, updates, 2)
+    pair_counts = _with_updates(_pair_keys(words[context], words[word]), own, updates, 2, ranges)
     seen = np.flatnonzero(pair_counts)
     trie = Trie(words, counts, context[seen], word[seen], pair_counts[seen], totals)
     scores = trie.score(before, place)
@@ -282,7 +299,7 @@ def score_documents(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> Dat
     counted = dealt.mapInArrow(lambda batches: _count_block(batches, blocks), _COUNTS)
     updates = (counted.repartition(blocks, "range").sortWithinPartitions("range", "level").mapInArrow(_add_up, _COUNTS))
     scored = dealt.groupBy("block").cogroup(updates.groupBy("block")).applyInArrow(
-        lambda rows, updates: score_block(rows, updates, totals),
+        lambda rows, updates: score_block(rows, updates, totals, blocks),
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")

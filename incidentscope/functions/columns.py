@@ -167,3 +167,9 @@ def mercator_cell_y(lat: Column | str, zoom: int | Column, cell_px: int) -> Colu
     phi = F.radians(clamped)
     merc = F.log(F.tan(phi) + F.lit(1.0) / F.cos(phi))
     return F.floor((F.lit(1.0) - merc / F.lit(math.pi)) / F.lit(2.0) * k).cast("bigint")
+
+
+def arrived_late(day: Column, submitted_at: Column | str, lag_days: int) -> Column:
+    """Whether a time lies after a UTC date's midnight plus ``lag_days`` days, to the microsecond."""
+    limit = (F.unix_date(day).cast("bigint") + F.lit(int(lag_days))) * F.lit(86_400_000_000)
+    return F.unix_micros(submitted_at) > limit

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from incidentscope.session import materialize
 
-# Largest axis that :func:`zero_fill` expands into literal values.
-MAX_FILL_AXIS = 10_000
-
 
 def count_by(df: DataFrame, keys: Sequence[str], counted: str = "offence_code",
              out: str = "n") -> DataFrame:
@@ -70,43 +67,19 @@ def axis_label(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("string")
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove duplicate rows."""
-    return df.distinct()
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """The values a dimension takes."""
-    return df.select(col).distinct()
-
-
-def _bounded_axis(df: DataFrame, col: str, max_values: int) -> list:
-    values = [r[0] for r in df.select(col).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"axis {col!r} has more than {max_values} values; it cannot be expanded")
-    return values
-
-
-def zero_fill(cells: DataFrame, row: str, col: str, measure: str = "n",
-              max_axis: int = MAX_FILL_AXIS) -> DataFrame:
+def zero_fill(cells: DataFrame, row: str, col: str, measure: str = "n") -> DataFrame:
     """Complete a long-form matrix: every observed ``row`` × every observed ``col``.
 
     Missing cells get a measure of 0. Only values present in ``cells`` span the
-    axes; nothing else is invented. ``col`` must be the small, bounded axis
-    (a label set, the twelve months): its values are read once, checked
-    against ``max_axis``, and each row value is expanded over them with
-    ``explode``. The matrix is then completed with a null-safe equi-join, so
-    a null label is a row or column like any other. ``cells`` is an
-    aggregated table; it is computed once and checkpointed, since both the
-    axis and the matrix read it.
+    axes; nothing else is invented. The grid is the product of the two lists of
+    distinct labels, made within the plan, and is completed with a null-safe
+    equi-join, so a null label is a row or column like any other. ``cells`` is
+    an aggregated table; it is computed once and checkpointed, since the axes
+    and the matrix read it.
     """
     cells = materialize(cells)
-    dtype = cells.schema[col].dataType
-    values = _bounded_axis(cells, col, max_axis)
-    literal_axis = F.array(*[F.lit(v).cast(dtype) for v in values]) if values else \
-        F.array().cast(f"array<{dtype.simpleString()}>")
-    grid = cells.select(row).distinct().select(row, F.explode(literal_axis).alias(col))
-    g, c = grid.alias("g"), cells.select(row, col, measure).alias("c")
+    g = cells.select(row).distinct().crossJoin(cells.select(col).distinct()).alias("g")
+    c = cells.select(row, col, measure).alias("c")
     joined = g.join(c, (F.col(f"g.{row}").eqNullSafe(F.col(f"c.{row}")))
                     & (F.col(f"g.{col}").eqNullSafe(F.col(f"c.{col}"))), "left")
     return joined.select(F.col(f"g.{row}").alias(row), F.col(f"g.{col}").alias(col),
@@ -125,8 +98,3 @@ def pivot_wide(df: DataFrame, row: str, col: str, measure: str, values: Sequence
     renamed = wide.toDF(row, *names)
     return renamed.select(row, *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)
                                  for n in names])
-
-
-def as_long(c: Column) -> Column:
-    """A count cast to bigint."""
-    return c.cast("bigint")

@@ -4,122 +4,49 @@ A report id can be submitted several times: exact copies (a file loaded
 twice) and corrections (a later ``submitted_at``). The curated table keeps,
 per report id, the row with the greatest ``submitted_at``.
 
-The curated table is Parquet, partitioned by a hash bucket of the report id.
-An upsert reads only the buckets the new rows touch, merges them and rewrites
-just those buckets (dynamic partition overwrite). Merging is "latest wins",
-which is associative and idempotent: batches can be merged in any order, and
-replaying a batch after a failure changes nothing.
+An upsert appends: each batch is deduplicated and written to a folder of its own
+inside the table, and readers take the latest row per report over all of them. Nothing
+written before is touched, so a job that dies half-way loses no rows, and running the batch
+again under its name replaces just what it had written. "Latest wins" doesn't depend on
+the order of batches. From time to time ``compact_reports`` writes the merged rows as a new table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY = "report_id"
 VERSION = "submitted_at"
-BUCKET = "bucket"
-# Buckets of a curated table; fixed for the life of a table.
-DEFAULT_BUCKETS = 64
+# Folders of a curated table, one for each batch.
+UPSERT = "upsert"
 
 
-def latest_per_report(df: DataFrame, key: str = KEY, version: str = VERSION,
-                      preference: str | None = None) -> DataFrame:
+def latest_per_report(df: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
     """The row with the greatest ``version`` per ``key``, all columns as stored.
 
     ``max_by`` combines per task before the shuffle, so a report id with many
-    copies collapses early. ``preference`` (optional) breaks exact version ties
-    in favour of the larger value, e.g. an already stored row.
+    copies collapses early.
     """
-    cols = [c for c in df.columns if c != preference]
-    order = F.struct(F.col(version), F.col(preference)) if preference else F.col(version)
-    best = df.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("__row"))
-    return best.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
-
-
-def with_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS, key: str = KEY) -> DataFrame:
-    """Add the hash bucket of the key that partitions the curated table."""
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
-
-def merge_latest(current: DataFrame, batch: DataFrame, key: str = KEY,
-                 version: str = VERSION) -> DataFrame:
-    """Stored rows merged with new ones: a stored row is replaced only by a later one."""
-    both = (current.withColumn("__stored", F.lit(1))
-            .unionByName(batch.select(*current.columns).withColumn("__stored", F.lit(0))))
-    return latest_per_report(both, key, version, preference="__stored")
-
-
-# Marker file holding a curated table's bucket count; Spark readers skip names
-# starting with an underscore.
-BUCKET_MARKER = "_bucket_count"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    best = df.groupBy(key).agg(F.max_by(F.struct(*df.columns), version).alias("__row"))
+    return best.select(*[F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    _, p, fs = _fs(spark, path)
-    return fs.exists(p)
+def upsert_reports(batch: DataFrame, table: str, name: str | None = None) -> None:
+    """Add a batch of submissions to the curated table at ``table``, created on first use.
 
-
-def _write_bucket_count(spark: SparkSession, table: str, buckets: int) -> None:
-    jvm, _, fs = _fs(spark, table)
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(table, BUCKET_MARKER), True)
-    try:
-        out.write(str(buckets).encode("ascii"))
-    finally:
-        out.close()
-
-
-def stored_bucket_count(spark: SparkSession, table: str) -> int | None:
-    """The bucket count a curated table was created with, if recorded."""
-    jvm, _, fs = _fs(spark, table)
-    marker = jvm.org.apache.hadoop.fs.Path(table, BUCKET_MARKER)
-    if not fs.exists(marker):
-        return None
-    stream = fs.open(marker)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
-        return int(reader.readLine().strip())
-    finally:
-        stream.close()
-
-
-def upsert_reports(spark: SparkSession, batch: DataFrame, table: str,
-                   buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a batch of submissions into the curated table at ``table``.
-
-    Creates the table on first use. Afterwards only the buckets holding the
-    batch's report ids are read, merged and rewritten.
+    ``name`` tells batches apart; a batch that is run again needs the same one.
     """
-    # Deduplicate first (combined per task, safe under skew), then cluster the
-    # now-unique rows by bucket so each bucket's files come from one task.
-    if _table_exists(spark, table):
-        stored = stored_bucket_count(spark, table)
-        if stored is not None and stored != buckets:
-            raise ValueError(f"{table} has {stored} buckets; upserting with {buckets} would "
-                             "place report ids in the wrong buckets")
-    incoming = with_bucket(latest_per_report(batch), buckets).repartition(BUCKET)
-    if not _table_exists(spark, table):
-        incoming.write.mode("errorifexists").partitionBy(BUCKET).parquet(table)
-        _write_bucket_count(spark, table, buckets)
-        return
-    incoming = incoming.persist()
-    try:
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-        merged = with_bucket(merge_latest(current.drop(BUCKET), incoming.drop(BUCKET)),
-                             buckets).repartition(BUCKET)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(table))
-    finally:
-        incoming.unpersist()
+    latest_per_report(batch).write.mode("overwrite").parquet(f"{table}/{UPSERT}={name or uuid.uuid4().hex}")
 
 
 def read_curated(spark: SparkSession, table: str) -> DataFrame:
-    """The curated one-row-per-report table, without its bucket column."""
-    return spark.read.parquet(table).drop(BUCKET)
+    """The curated table: one row per report."""
+    return latest_per_report(spark.read.parquet(table).drop(UPSERT))
+
+
+def compact_reports(spark: SparkSession, table: str, out: str) -> None:
+    """Write the merged rows of a curated table as a new one, which must not exist. The old table stays."""
+    read_curated(spark, table).write.mode("errorifexists").parquet(f"{out}/{UPSERT}=merged")

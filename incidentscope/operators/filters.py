@@ -74,8 +74,8 @@ def adhoc_query(enriched: DataFrame, select: Sequence[Column | str],
     """Run one of four shapes: select, filter + select, group, or filter + group.
 
     ``select`` is required and takes Spark expressions (Columns or SQL
-    expression text). With ``group_by``, select items that are not grouping
-    keys are the aggregates; the output keeps the order of ``select``.
+    expression text). With ``group_by`` they are grouping keys or aggregates, in
+    any order and as often as wanted; the output keeps the order of ``select``.
     Aggregates without grouping give one row.
     """
     if not select:
@@ -83,15 +83,9 @@ def adhoc_query(enriched: DataFrame, select: Sequence[Column | str],
     rows = enriched if where is None else enriched.where(as_column(where))
     if not group_by:
         return rows.select(*[as_column(e) for e in select])
-    key_texts = [k for k in group_by if isinstance(k, str)]
-    aggs = [e for e in select if not (isinstance(e, str) and e in key_texts)]
     grouped = rows.groupBy(*[as_column(k) for k in group_by])
-    result = grouped.agg(*[as_column(a) for a in aggs]) if aggs else grouped.count().drop("count")
-    key_names, agg_names = result.columns[:len(group_by)], result.columns[len(group_by):]
-    ordered, it = [], iter(agg_names)
-    for e in select:
-        if isinstance(e, str) and e in key_texts:
-            ordered.append(key_names[key_texts.index(e)])
-        else:
-            ordered.append(next(it))
-    return result.select(*[result[c] for c in ordered])
+    items = [as_column(e) for e in select]
+    names = grouped.agg(*items).columns[-len(items):]
+    places = [f"__item{i}" for i in range(len(items))]
+    result = grouped.agg(*[item.alias(place) for item, place in zip(items, places, strict=True)])
+    return result.select(*places).toDF(*names)

@@ -112,20 +112,22 @@ def parse_reply(body: str = "body"):
     element's values read as numbers, only when the status is ``OK``.
     ``error`` is an object's ``error`` text.
     """
-    v = F.try_parse_json(F.col(body))
+    # Within brackets, text after the reply makes the whole invalid or a second element.
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))), "$", "array<variant>")
+    v = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
     kind = F.upper(F.schema_of_variant(v))
     is_array = kind.startswith("ARRAY")
     is_object = kind.startswith("OBJECT")
-    size = F.try_variant_get(v, "$", "array<variant>")
+    size = F.size(F.try_variant_get(v, "$", "array<variant>"))
     status = (F.when(v.isNull(), F.lit("ERROR"))
-              .when(is_array & (F.size(size) > 0), F.lit("OK"))
+              .when(is_array & (size > 0), F.lit("OK"))
               .when(is_array, F.lit("NOT_FOUND"))
               .otherwise(F.lit("ERROR")))
     ok = status == F.lit("OK")
 
     def coordinate(name: str):
         text = F.try_variant_get(v, f"$[0].{name}", "string")
-        return F.when(ok, text.try_cast("double"))
+        return F.when(ok & text.rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"), text.try_cast("double"))
 
     error = F.when(is_object, F.try_variant_get(v, "$.error", "string"))
     return {"status": status, "lat": coordinate("lat"), "lon": coordinate("lon"), "error": error}

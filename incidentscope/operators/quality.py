@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from incidentscope.functions.columns import (
     all_digits,
+    arrived_late,
     population_value,
     report_year,
     utc_day_number,
@@ -143,7 +144,7 @@ def late_arrival_summary(raw: DataFrame, lag_days: int = LATE_AFTER_DAYS) -> Dat
     day = valid_incident_date("incident_date")
     dated = raw.select(day.alias("d"), "submitted_at").where(F.col("d").isNotNull())
     incident_day = F.unix_date("d")
-    late = F.unix_seconds("submitted_at") > (incident_day + F.lit(lag_days)) * F.lit(86400)
+    late = arrived_late(F.col("d"), "submitted_at", lag_days)
     lag = utc_day_number("submitted_at") - incident_day
     out = dated.groupBy(F.year("d").alias("incident_year"), F.month("d").alias("incident_month")) \
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
@@ -155,7 +156,7 @@ def late_rows(raw: DataFrame, lag_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Rows that arrived more than ``lag_days`` after their (real) incident date."""
     day = valid_incident_date("incident_date")
     incident_day = F.unix_date(day)
-    late = F.unix_seconds("submitted_at") > (incident_day + F.lit(lag_days)) * F.lit(86400)
+    late = arrived_late(day, "submitted_at", lag_days)
     return (raw.where(day.isNotNull() & late)
             .select("report_id", "incident_date", "submitted_at", "source_file",
                     (utc_day_number("submitted_at") - incident_day).cast("int")

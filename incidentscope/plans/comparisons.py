@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentscope.functions.columns import (
+    arrived_late,
     MONTH_NAMES,
     month_number_of_abbrev,
     population_value,
@@ -87,7 +88,7 @@ def agency_reporting_summary(raw: DataFrame, agencies: DataFrame,
     the number of agencies, is joined to the one-row-per-agency result.
     """
     day = valid_incident_date("incident_date")
-    late = F.unix_seconds("submitted_at") > (F.unix_date(day) + F.lit(lag_days)) * F.lit(86400)
+    late = arrived_late(day, "submitted_at", lag_days)
     per_agency = raw.groupBy("agency_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("report_id").alias("reports"),

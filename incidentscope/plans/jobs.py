@@ -231,6 +231,6 @@ def run_dashboard_input_export(spark: SparkSession, folder: str) -> DataFrame:
 def run_incident_dedup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert all submissions into a new curated table; return its rows."""
     table = new_scratch_folder(spark, "curated")
-    upsert_reports(spark, incident_reports(spark, folder), table)
+    upsert_reports(incident_reports(spark, folder), table)
     return read_curated(spark, table).select(*incident_reports(spark, folder).columns)
 

@@ -50,13 +50,13 @@ def type_incidents(raw: DataFrame) -> DataFrame:
 
 def write_typed(df: DataFrame, out: str, overwrite: bool = False) -> None:
     """Write the typed table partitioned by ``yr``; refuses an existing path unless asked."""
-    (df.write.mode("overwrite" if overwrite else "errorifexists")
+    (df.hint("rebalance", "yr").write.mode("overwrite" if overwrite else "errorifexists")
      .partitionBy("yr").parquet(out))
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
-    """The typed incident table in its column order."""
-    return spark.read.parquet(path).select(*TYPED_COLUMNS)
+    """The typed incident table in its column order; ``yr`` is a number even where all years are null."""
+    return spark.read.parquet(path).withColumn("yr", F.col("yr").cast("int")).select(*TYPED_COLUMNS)
 
 
 def ingest_incident_files(spark: SparkSession, source: str, out: str,

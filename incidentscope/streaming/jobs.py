@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from incidentscope.functions.columns import valid_incident_date
-from incidentscope.operators.dedup import DEFAULT_BUCKETS, read_curated, upsert_reports
+from incidentscope.operators.dedup import read_curated, upsert_reports
 from incidentscope.operators.enrich import enrich_incidents
 from incidentscope.operators.lookups import CodeTables, load_code_tables
 from incidentscope.operators.quality import LATE_AFTER_DAYS, late_rows
@@ -43,11 +44,15 @@ def start_incremental_ingest(stream: DataFrame, out: str, checkpoint: str,
 
 
 def start_report_upsert(stream: DataFrame, table: str, checkpoint: str,
-                        buckets: int = DEFAULT_BUCKETS,
                         available_now: bool = False) -> StreamingQuery:
-    """Merge each micro-batch into the curated one-row-per-report table."""
+    """Merge each micro-batch into the curated one-row-per-report table.
+
+    Batches are named after their checkpoint and number, so one that is run again replaces itself.
+    """
+    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_reports(batch.sparkSession, batch, table, buckets)
+        upsert_reports(batch, table, f"{source}-{batch_id}")
 
     return _writer(stream, checkpoint, available_now).foreachBatch(merge).start()
 

@@ -21,7 +21,7 @@ def submission_stream(spark: SparkSession, source: str, schema=None, fmt: str =
     reader = spark.readStream.format(fmt)
     if fmt == "csv":
         reader = (reader.schema(schema or RAW_INCIDENT_SCHEMA).option("sep", sep)
-                  .option("header", "true").option("enforceSchema", "false")
+                  .option("header", "true").option("enforceSchema", "false").option("mode", "FAILFAST")
                   .option("escape", '"').option("nullValue", "\u0000"))
     else:
         reader = reader.schema(schema)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from incidentscope.operators.dedup import latest_per_report, read_curated, upsert_reports
+from incidentscope.operators.dedup import compact_reports, latest_per_report, read_curated, upsert_reports
 from incidentscope.sources.tables import incident_reports
 from tests.oracle import as_multiset
 
@@ -18,10 +18,10 @@ def test_upserts_in_any_order_equal_latest_of_union(spark, odd, scratch):
     for order, name in (((2, 0, 1), "a"), ((0, 1, 2), "b")):
         path = os.path.join(scratch, name)
         for i in order:
-            upsert_reports(spark, parts[i], path, buckets=8)
+            upsert_reports(parts[i], path)
         got = read_curated(spark, path).select(*table.columns)
         assert as_multiset(got.collect()) == want
-    upsert_reports(spark, parts[0], os.path.join(scratch, "b"), buckets=8)
+    upsert_reports(parts[0], os.path.join(scratch, "b"))
     again = read_curated(spark, os.path.join(scratch, "b")).select(*table.columns)
     assert as_multiset(again.collect()) == want
 
@@ -35,18 +35,23 @@ def test_older_version_never_replaces_newer(spark, scratch):
                                 "report_id bigint, offence_code string, submitted_at string") \
         .withColumn("submitted_at", F.to_timestamp("submitted_at"))
     path = os.path.join(scratch, "t")
-    upsert_reports(spark, new.select(*[c.split()[0] for c in schema.split(", ")]), path, buckets=4)
-    upsert_reports(spark, old, path, buckets=4)
+    upsert_reports(new.select(*[c.split()[0] for c in schema.split(", ")]), path)
+    upsert_reports(old, path)
     assert [(r.report_id, r.offence_code) for r in read_curated(spark, path).collect()] == [(1, "B")]
 
 
-def test_bucket_count_is_recorded_and_enforced(spark, odd, scratch):
-    import pytest
-
-    from incidentscope.operators.dedup import stored_bucket_count
+def test_empty_first_batch_interrupted_batch_and_replay(spark, odd, scratch):
     table = incident_reports(spark, odd)
-    path = os.path.join(scratch, "t")
-    upsert_reports(spark, table, path, buckets=8)
-    assert stored_bucket_count(spark, path) == 8
-    with pytest.raises(ValueError):
-        upsert_reports(spark, table, path, buckets=16)
+    path, out = os.path.join(scratch, "t"), os.path.join(scratch, "merged")
+    upsert_reports(table.where("false"), path, "0")
+    assert read_curated(spark, path).count() == 0
+    first, second = table.where("report_id % 2 = 0"), table.where("report_id % 2 = 1")
+    upsert_reports(first, path, "1")
+    # The second batch dies half-way: some of its rows are there, then it runs again.
+    upsert_reports(second.limit(5), path, "2")
+    upsert_reports(second, path, "2")
+    upsert_reports(first, path, "1")
+    want = as_multiset(latest_per_report(table.where("report_id is not null")).collect())
+    assert as_multiset(read_curated(spark, path).select(*table.columns).collect()) == want
+    compact_reports(spark, path, out)
+    assert as_multiset(read_curated(spark, out).select(*table.columns).collect()) == want

@@ -58,7 +58,7 @@ def test_incremental_ingest_resumes_without_loss_or_doubles(spark, odd, scratch)
 def test_streaming_upsert_equals_batch_latest(spark, odd, scratch):
     curated = os.path.join(scratch, "curated")
     table = _run_in_restarts(spark, odd, scratch,
-                             lambda s, ck: start_report_upsert(s, curated, ck, buckets=8,
+                             lambda s, ck: start_report_upsert(s, curated, ck,
                                                                available_now=True))
     got = read_curated(spark, curated).select(*table.columns)
     assert as_multiset(got.collect()) == as_multiset(latest_per_report(table).collect())

@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from incidentscope.plans import city, counts, geocoding
+from incidentscope.plans import city, counts, geocoding, jobs
 from incidentscope.session import new_scratch_folder
 from incidentscope.sources.delimited import read_report, write_report
 
@@ -38,5 +39,14 @@ bias_state_counts = _written(counts.run_bias_state_counts)
 offence_location_state_counts = _written(counts.run_offence_location_state_counts)
 city_rates_for_year = _written(city.run_city_rates_for_year)
 city_counts_for_year = _written(city.run_city_counts_for_year)
+adhoc_incident_query = _written(jobs.run_adhoc_incident_query)
 places_to_geocode = _written(city.run_places_to_geocode, header=True)
 geocoded_places = _written(geocoding.run_geocode_places, header=True)
+
+
+def enriched_incidents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The decoded incident table, written as Parquet by reporting year for later reports."""
+    path = out or new_scratch_folder(spark, "enriched")
+    jobs.write_enriched(spark, folder, path)
+    columns = jobs.run_enrich_incidents(spark, folder).columns
+    return spark.read.parquet(path).withColumn("yr", F.col("yr").cast("int")).select(*columns)

@@ -80,11 +80,12 @@ def offence_counts_with_watermark(stream: DataFrame, codes: CodeTables,
     The event time of a row is the first instant of its incident month. A
     month is final once the stream has seen an incident from a month starting
     more than ``31 + lateness_days`` days after it; rows for a final month
-    arriving later are dropped.
+    arriving later are dropped. Incident dates after the day of submission are
+    mistyped and left out, as one of them would close every month.
     """
     day = valid_incident_date("incident_date")
     rows = (enrich_incidents(stream, codes, ["offence"])
-            .where(F.col("offence_code").isNotNull() & day.isNotNull())
+            .where(F.col("offence_code").isNotNull() & (day <= F.to_date("submitted_at")))
             .withColumn("month_start", F.to_timestamp(F.trunc(day, "month"))))
     delay = f"{_MONTH_DAYS + int(lateness_days)} days"
     return (rows.withWatermark("month_start", delay)

@@ -85,7 +85,7 @@ def offence_counts_with_watermark(stream: DataFrame, codes: CodeTables,
     """
     day = valid_incident_date("incident_date")
     rows = (enrich_incidents(stream, codes, ["offence"])
-            .where(F.col("offence_code").isNotNull() & (day <= F.to_date("submitted_at")))
+            .where(F.col("offence_code").isNotNull() & F.coalesce(day <= F.to_date("submitted_at"), day.isNotNull()))
             .withColumn("month_start", F.to_timestamp(F.trunc(day, "month"))))
     delay = f"{_MONTH_DAYS + int(lateness_days)} days"
     return (rows.withWatermark("month_start", delay)

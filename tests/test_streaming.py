@@ -107,6 +107,25 @@ def test_watermark_closes_months_and_drops_later_rows(spark, scratch):
     assert got == [("2015-01-01", 1), ("2015-02-01", 1)]
 
 
+def test_mistyped_future_date_closes_no_month(spark, scratch):
+    # Made-up submissions: the year 2099 is a typing error in a row of 2015.
+    codes_dir = os.path.join(scratch, "codes")
+    spark.createDataFrame([("X", "Theft")], "offence_code string, offence_label string") \
+        .write.parquet(os.path.join(codes_dir, "offence_codes.parquet"))
+    codes = load_code_tables(spark, codes_dir, names=("offence",))
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
+    for i, dates in enumerate([["20150105", "20990101"], ["20150120"], ["20150901"]]):
+        rows = spark.createDataFrame([(d[:4], d, "X") for d in dates],
+                                     "master_year string, incident_date string, offence_code string")
+        rows.selectExpr("*", "timestamp'2015-12-31 00:00:00' as submitted_at").coalesce(1) \
+            .write.parquet(os.path.join(landing, f"b{i}"))
+        stream = submission_stream(spark, landing + "/*", spark.read.parquet(
+            os.path.join(landing, "b0")).schema, "parquet")
+        await_completion(start_offence_counts_with_watermark(stream, codes, out, ck, lateness_days=30,
+                                                             available_now=True))
+    assert [(str(r.month_start.date()), r.n) for r in spark.read.parquet(out).collect()] == [("2015-01-01", 2)]
+
+
 def test_incremental_ingest_of_raw_text_files(spark, odd, scratch):
     from incidentscope.sources.delimited import write_incident_files
     table = incident_reports(spark, odd)

@@ -36,15 +36,15 @@ def group_max(df: DataFrame, keys: Sequence[str], measure: str = "n") -> DataFra
 
 
 def rate_by(df: DataFrame, keys: Sequence[str], population: str = "pop", per: float = 1000.0,
-            counted: str = "offence_code", out: str = "rate") -> DataFrame:
-    """Count per group divided by the group's population, times ``per``.
+            measure: str = "n", out: str = "rate") -> DataFrame:
+    """Summed counts per group divided by the group's population, times ``per``.
 
     The population is itself a grouping key, so a place that reports two
     populations gets two rates. Groups whose population is null or zero have
     no rate and are dropped. The arithmetic order is ``count / population * per``.
     """
-    counted_groups = df.groupBy(*keys, population).agg(F.count(counted).alias("__n"))
-    rated = counted_groups.where(F.col(population) > 0).withColumn(
+    counted_groups = df.where(F.col(population) > 0).groupBy(*keys, population).agg(F.sum(measure).alias("__n"))
+    rated = counted_groups.withColumn(
         out, F.col("__n") / F.col(population) * F.lit(float(per)))
     return rated.drop("__n")
 

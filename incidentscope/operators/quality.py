@@ -1,8 +1,8 @@
 """Data-quality audits over raw submissions.
 
 Each audit is an aggregation that reduces rows before they move between
-executors: counts are combined per task first, and checks that need whole
-rows (exact repeats) group on the full row so that copies collapse early.
+executors: counts are combined per task first, and exact repeats are told by report id,
+submission time and a hash of the whole row, so that only these narrow keys are shuffled.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
+def row_hash(raw: DataFrame) -> Column:
+    """A 64-bit hash of all columns. Each null counts in its own place."""
+    return F.xxhash64(*[x for c in raw.columns for x in (F.col(c), F.col(c).isNull())])
+
+
 def row_checks(raw: DataFrame, codes: CodeTables) -> DataFrame:
     """Raw rows with one boolean column per failed check.
 
@@ -66,13 +71,12 @@ CHECK_COLUMNS = ["bad_year", "bad_date", "bad_population", "no_offence", "unknow
 def validation_report(raw: DataFrame, codes: CodeTables) -> DataFrame:
     """Per submission file: rows, failures per check, and exact repeats within the file.
 
-    Rows are first grouped on all their columns (nulls equal), which both
-    counts exact repeats and collapses them before anything else happens; the
-    checks then run once per distinct row and are weighted by its copies.
-    One scan and one shuffle of the rows serve every count.
+    The checks run where the rows are read. Then copies collapse, known by report id, submission
+    time and row hash. One scan and one shuffle of these narrow keys serve every count.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    checked = row_checks(copies, codes)
+    keys = ["source_file", "report_id", "submitted_at", "__row"]
+    checked = (row_checks(raw.withColumn("__row", row_hash(raw)), codes)
+               .groupBy(*keys, *CHECK_COLUMNS).agg(F.count(F.lit(1)).alias("__copies")))
     weight = F.col("__copies")
     return checked.groupBy("source_file").agg(
         F.sum(weight).cast("bigint").alias("rows"),
@@ -93,10 +97,12 @@ def failing_rows(raw: DataFrame, codes: CodeTables) -> DataFrame:
 def duplicate_report_audit(raw: DataFrame) -> DataFrame:
     """Report ids submitted more than once: copies versus corrected versions.
 
-    Rows are first grouped on all their columns (nulls equal), which collapses
-    exact copies before the per-report grouping.
+    Exact copies, known by report id, submission time and row hash, collapse before the
+    per-report grouping.
     """
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    versions = (raw.select("report_id", "submitted_at", "offence_code", "bias_code", row_hash(raw).alias("__row"))
+                .groupBy("report_id", "submitted_at", "offence_code", "bias_code", "__row")
+                .agg(F.count(F.lit(1)).alias("__copies")))
 
     def changed(col: str) -> Column:
         # The set holds distinct codes, not rows, so it stays small even for a

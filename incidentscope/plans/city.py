@@ -1,8 +1,10 @@
 """City reports: offence counts and rates per 1,000 residents, placed on the map.
 
-All four reports aggregate incident rows per city and offence first and only
-then attach coordinates, so the join moves one row per group. Places are
-matched on ``(city, state)`` exactly; cities without coordinates drop out.
+All reports sum ``n``, which is 1 for a row with an offence code and 0 for any other.
+They give the same result over single incident rows and over rows counted once by
+:func:`count_once`, from which a job derives several reports. They aggregate per city and
+offence first and only then attach coordinates, so the join moves one row per group. Places
+are matched on ``(city, state)`` exactly; cities without coordinates drop out.
 
 Two all-years reports exist in two forms. The ``per_year=False`` form is the
 established all-years report layout: it lists each rate (or each all-years
@@ -15,13 +17,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incidentscope.functions.columns import point_caption, population_value
-from incidentscope.operators.aggregate import count_by, rate_by
+from incidentscope.operators.aggregate import rate_by, sum_by
 from incidentscope.operators.geo import (
     attach_coordinates,
     coordinates_by_place,
@@ -29,7 +30,7 @@ from incidentscope.operators.geo import (
     unlocated_places,
 )
 from incidentscope.plans.inputs import decoded_incidents
-from incidentscope.session import new_scratch_folder
+from incidentscope.session import materialize, new_scratch_folder
 from incidentscope.sources.delimited import read_report, write_report
 from incidentscope.sources.tables import incident_reports, place_coordinates
 
@@ -43,19 +44,25 @@ COUNT_COLUMNS = ["city", "state", "offence", "n", "lat", "lon"]
 
 
 def city_incidents(enriched: DataFrame) -> DataFrame:
-    """The narrow incident rows the city reports need, with population as a number.
+    """The narrow incident rows the city reports need: ``city, state, offence, yr, pop, n``.
 
     Raw rows carry the population as text and are parsed; typed rows already
     hold a number.
     """
     numeric = isinstance(enriched.schema["population"].dataType, T.NumericType)
     pop = F.col("population").cast("double") if numeric else population_value("population")
-    return enriched.select("city", "state", "offence", "offence_code", "yr", pop.alias("pop"))
+    return enriched.select("city", "state", "offence", "yr", pop.alias("pop"),
+                           F.col("offence_code").isNotNull().cast("bigint").alias("n"))
 
 
-def _place_years(rows: DataFrame) -> DataFrame:
-    """Every reporting year (null included) in which each place has a row."""
-    return rows.select("city", "state", "yr").distinct()
+def count_once(rows: DataFrame) -> DataFrame:
+    """City incident rows counted by all their keys: a small table that all city reports can start from."""
+    return sum_by(rows, ["city", "state", "offence", "yr", "pop"])
+
+
+def _with_place_years(located: DataFrame) -> DataFrame:
+    """Add ``years``: every reporting year (null included) in which the row's place has a row."""
+    return located.withColumn("years", F.collect_set(F.struct("yr")).over(Window.partitionBy("city", "state")))
 
 
 def city_rates_for_year(rows: DataFrame, places: DataFrame, year: int = LATEST_YEAR) -> DataFrame:
@@ -63,7 +70,7 @@ def city_rates_for_year(rows: DataFrame, places: DataFrame, year: int = LATEST_Y
 
     A city that reports two populations that year gets two rates; equal rows collapse.
     """
-    rates = rate_by(rows.where(F.col("yr") == F.lit(year)), ["city", "state", "offence"], "pop")
+    rates = rate_by(rows.where(F.col("yr") == F.lit(year)), ["city", "state", "offence"])
     return attach_coordinates(rates, places).select(*RATE_COLUMNS).distinct()
 
 
@@ -73,18 +80,18 @@ def city_rates_all_years(rows: DataFrame, places: DataFrame, *, per_year: bool)
     ``per_year=True`` lists each rate under its own year. ``per_year=False``
     lists every yearly rate of a city under each year the city appears in.
     """
-    rates = rate_by(rows, ["city", "state", "offence", "yr"], "pop")
     if per_year:
-        located = attach_coordinates(rates, places)
+        located = attach_coordinates(rate_by(rows, ["city", "state", "offence", "yr"]), places)
         return located.select(*RATE_COLUMNS, "yr").distinct()
-    spread = rates.select("city", "state", "offence", "rate").distinct() \
-        .join(_place_years(rows), ["city", "state"], "inner")
-    return attach_coordinates(spread, places).select(*RATE_COLUMNS, "yr").distinct()
+    located = _with_place_years(attach_coordinates(count_once(rows), places))
+    rates = (rate_by(located, ["city", "state", "offence", "lat", "lon", "yr", "years"])
+             .groupBy(*RATE_COLUMNS).agg(F.any_value("years").alias("years")))
+    return rates.select(*RATE_COLUMNS, F.inline("years"))
 
 
 def city_counts_for_year(rows: DataFrame, places: DataFrame, year: int = LATEST_YEAR) -> DataFrame:
     """Offence count per located city and offence in one reporting year."""
-    counted = count_by(rows.where(F.col("yr") == F.lit(year)), ["city", "state", "offence"])
+    counted = sum_by(rows.where(F.col("yr") == F.lit(year)), ["city", "state", "offence"])
     return attach_coordinates(counted, places).select(*COUNT_COLUMNS)
 
 
@@ -95,11 +102,12 @@ def city_counts_all_years(rows: DataFrame, places: DataFrame, *, per_year: bool)
     and lists each total under every year the city appears in.
     """
     if per_year:
-        counted = count_by(rows, ["city", "state", "offence", "yr"])
+        counted = sum_by(rows, ["city", "state", "offence", "yr"])
         return attach_coordinates(counted, places).select(*COUNT_COLUMNS, "yr")
-    totals = count_by(rows, ["city", "state", "offence"])
-    spread = totals.join(_place_years(rows), ["city", "state"], "inner")
-    return attach_coordinates(spread, places).select(*COUNT_COLUMNS, "yr")
+    yearly = attach_coordinates(sum_by(rows, ["city", "state", "offence", "yr"]), places)
+    totals = _with_place_years(yearly).groupBy("city", "state", "offence", "lat", "lon").agg(
+        F.sum("n").alias("n"), F.any_value("years").alias("years"))
+    return totals.select(*COUNT_COLUMNS, F.inline("years"))
 
 
 def offence_choices(rates_for_year: DataFrame) -> DataFrame:
@@ -235,26 +243,22 @@ def city_report_batch(rows: DataFrame, places: DataFrame, out_dir: str,
                       year: int = LATEST_YEAR) -> dict[str, str]:
     """Write the four city reports, each as one headerless CSV file in its own folder.
 
-    The narrow incident rows are read once and kept (memory, spilling to
-    disk) for all four reports; a lost block is recomputed from its source.
+    The incidents are read and counted once; all four reports start from that small table.
     Each report folder must not exist yet. Returns the folder of each report.
     """
-    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reports = {
-            "rates_year": city_rates_for_year(kept, places, year),
-            "rates_all": city_rates_all_years(kept, places, per_year=False),
-            "counts_year": city_counts_for_year(kept, places, year),
-            "counts_all": city_counts_all_years(kept, places, per_year=False),
-        }
-        paths = {}
-        for name, df in reports.items():
-            path = os.path.join(out_dir, name)
-            write_report(df, path)
-            paths[name] = path
-        return paths
-    finally:
-        kept.unpersist()
+    kept = materialize(count_once(rows))
+    reports = {
+        "rates_year": city_rates_for_year(kept, places, year),
+        "rates_all": city_rates_all_years(kept, places, per_year=False),
+        "counts_year": city_counts_for_year(kept, places, year),
+        "counts_all": city_counts_all_years(kept, places, per_year=False),
+    }
+    paths = {}
+    for name, df in reports.items():
+        path = os.path.join(out_dir, name)
+        write_report(df, path)
+        paths[name] = path
+    return paths
 
 
 def read_city_report_batch(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -8,6 +8,8 @@ together. Reports are unordered.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,30 @@ REPORT_KEYS = {
 }
 
 
+def count_once(enriched: DataFrame) -> DataFrame:
+    """Counted incidents by the keys of all reports together.
+
+    Its size is bounded by the categories, not by the incidents. Summing ``n`` over some of the keys gives a report.
+    """
+    return count_by(enriched, list(dict.fromkeys(c for keys in REPORT_KEYS.values() for c in keys)))
+
+
+def tagged_reports(cells: DataFrame, reports: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Several reports over counted cells as one table: ``report``, all key columns, ``n``.
+
+    Each report is one grouping set, so all come from one pass. Columns that a report doesn't have are null.
+    """
+    cols = [c for c in cells.columns if c != "n"]
+
+    def set_id(keys: Sequence[str]) -> int:
+        return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
+
+    names = F.create_map(*[F.lit(x) for name, keys in reports.items() for x in (set_id(keys), name)])
+    groups = cells.groupingSets([list(keys) for keys in reports.values()], *cols).agg(
+        F.sum("n").alias("n"), F.grouping_id().cast("int").alias("__set"))
+    return groups.select(F.element_at(names, F.col("__set")).alias("report"), *cols, "n")
+
+
 def monthly_bias_counts(enriched: DataFrame, after_year: int | None = None) -> DataFrame:
     """``yr, month, bias, n`` for reporting years after ``after_year`` (all years if None)."""
     rows = enriched if after_year is None else enriched.where(F.col("yr") > F.lit(after_year))

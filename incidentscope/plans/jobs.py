@@ -6,10 +6,10 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentscope.operators.aggregate import sum_by
 from incidentscope.operators.dedup import read_curated, upsert_reports
 from incidentscope.operators.enrich import enriched_table
 from incidentscope.operators.filters import adhoc_query, slice_by
@@ -21,7 +21,7 @@ from incidentscope.operators.lookups import (
 )
 from incidentscope.plans import city, counts
 from incidentscope.plans.inputs import decoded_incidents
-from incidentscope.session import new_scratch_folder
+from incidentscope.session import materialize, new_scratch_folder
 from incidentscope.sources.delimited import read_lookup, read_report, write_report
 from incidentscope.sources.tables import incident_reports, read_table
 
@@ -141,22 +141,15 @@ DASHBOARD_REPORTS = {
 }
 
 
-def dashboard_reports(spark: SparkSession, folder: str,
-                      enriched: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every report the dashboard reads, over one decoded incident table."""
-    if enriched is None:
-        enriched = decoded_incidents(spark, folder, ALL_LABELS)
-    rows, places = city.city_incidents(enriched), city.coordinates_by_place(
-        read_table(spark, folder, "place_coordinates"))
-    return {
-        "offence_state_counts": counts.offence_state_counts(enriched),
-        "state_offender_counts": counts.state_offender_counts(enriched),
-        "bias_state_counts": counts.bias_state_counts(enriched),
-        "bias_offender_counts": counts.bias_offender_counts(enriched),
-        "offence_location_state_counts": counts.offence_location_state_counts(enriched),
-        "monthly_offence_counts": counts.monthly_offence_counts(enriched),
-        "monthly_offender_counts": counts.monthly_offender_counts(enriched),
-        "monthly_bias_counts": counts.monthly_bias_counts(enriched),
+def dashboard_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Every report the dashboard reads.
+
+    The incidents are counted once by category and once by city; all reports start from these two small tables.
+    """
+    cells = materialize(counts.count_once(decoded_incidents(spark, folder, ALL_LABELS)))
+    rows = materialize(city.count_once(city.city_incidents(decoded_incidents(spark, folder, ["offence"]))))
+    places = city.coordinates_by_place(read_table(spark, folder, "place_coordinates"))
+    return {name: sum_by(cells, counts.REPORT_KEYS[name]) for name in DASHBOARD_REPORTS if name in counts.REPORT_KEYS} | {
         "city_rates_for_year": city.city_rates_for_year(rows, places),
         "city_counts_per_year": city.city_counts_all_years(rows, places, per_year=True),
     }
@@ -191,29 +184,19 @@ def write_named_csv(spark: SparkSession, df: DataFrame, out_file: str, staging:
 def dashboard_input_export(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
     """Write each dashboard report as ``<out_dir>/<report>.csv``; returns the files.
 
-    The decoded incident rows are read once and kept (memory, spilling to
-    disk) for all ten reports, then released. The reports are small and
-    independent, so up to ``EXPORT_WRITERS`` of them are written at the same
+    The reports are small and independent, so up to ``EXPORT_WRITERS`` of them are written at the same
     time as concurrent Spark jobs.
     """
-    enriched = decoded_incidents(spark, folder, ALL_LABELS).select(
-        "yr", "month", "city", "state", "population", "offence_code", "offence", "location",
-        "bias", "offender").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        enriched.count()  # fill the cache once, before the writers share it
-        reports = dashboard_reports(spark, folder, enriched)
-        files = {name: os.path.join(out_dir, f"{name}.csv") for name in reports}
-
-        def export(name: str) -> None:
-            write_named_csv(spark, reports[name], files[name],
-                            os.path.join(out_dir, f"_staging_{name}"))
-
-        with ThreadPoolExecutor(max_workers=EXPORT_WRITERS) as pool:
-            for done in [pool.submit(export, name) for name in reports]:
-                done.result()
-        return files
-    finally:
-        enriched.unpersist()
+    reports = dashboard_reports(spark, folder)
+    files = {name: os.path.join(out_dir, f"{name}.csv") for name in reports}
+
+    def export(name: str) -> None:
+        write_named_csv(spark, reports[name], files[name], os.path.join(out_dir, f"_staging_{name}"))
+
+    with ThreadPoolExecutor(max_workers=EXPORT_WRITERS) as pool:
+        for done in [pool.submit(export, name) for name in reports]:
+            done.result()
+    return files
 
 
 def run_dashboard_input_export(spark: SparkSession, folder: str) -> DataFrame:

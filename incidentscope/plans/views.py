@@ -28,6 +28,7 @@ from incidentscope.operators.rank import (
 )
 from incidentscope.plans import counts
 from incidentscope.plans.inputs import decoded_incidents
+from incidentscope.session import materialize
 
 # Offender label that stands for "not known"; some charts leave it out.
 UNKNOWN_OFFENDER = "Unknown"
@@ -122,9 +123,10 @@ def location_state_panels(offence_location_state: DataFrame,
 def top_offence_timeline(monthly_offence: DataFrame, n: int = TOP_OFFENCES) -> DataFrame:
     """Monthly counts of the ``n`` offences with the largest totals, zero-filled.
 
-    The month axis is taken after keeping only the top offences.
+    The month axis is taken after keeping only the top offences. The monthly counts, a small table,
+    are computed once for the totals and for the timeline.
     """
-    rows = counted(monthly_offence)
+    rows = materialize(counted(monthly_offence))
     top = top_n(sum_by(rows, ["offence"]), "offence", n=n).select("offence")
     kept = keep_members(rows, top, "offence", max_members=n)
     dated = kept.withColumn("month_start", month_start("yr", month_number_of_abbrev("month"))) \
@@ -195,28 +197,15 @@ def count_reconciliation(enriched: DataFrame,
                          reports: Sequence[str] = RECONCILED_REPORTS) -> DataFrame:
     """Per unfiltered count report: the sum of its counts against the counted incidents.
 
-    All reports are computed in one pass with grouping sets: each set is one
-    report's grouping keys, and the empty set gives the number of counted
-    incidents. ``grouping_id`` tells the sets apart; the ten totals are then
-    compared in one small window.
+    The incidents are counted once by all keys; all reports and the number of counted
+    incidents come from that table in one pass. The ten totals are then compared in one small window.
     """
-    sets = [counts.REPORT_KEYS[r] for r in reports]
-    cols = list(dict.fromkeys(c for keys in sets for c in keys))
-
-    def set_id(keys: Sequence[str]) -> int:
-        return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
-
-    groups = enriched.groupingSets([*sets, []], *cols).agg(
-        F.count("offence_code").alias("n"), F.grouping_id().alias("gid"))
-    names = F.create_map(*[x for r, keys in zip(reports, sets)
-                           for x in (F.lit(set_id(keys)), F.lit(r))])
-    totals = groups.groupBy("gid").agg(F.sum("n").cast("bigint").alias("total"))
-    expected = F.max(F.when(F.col("gid") == F.lit(set_id([])), F.col("total"))) \
-        .over(Window.partitionBy())
+    groups = counts.tagged_reports(counts.count_once(enriched), {r: counts.REPORT_KEYS[r] for r in reports} | {"": []})
+    totals = groups.groupBy("report").agg(F.sum("n").cast("bigint").alias("total"))
+    expected = F.max(F.when(F.col("report") == "", F.col("total"))).over(Window.partitionBy())
     return (totals.withColumn("expected", expected)
-            .where(F.col("gid") != F.lit(set_id([])))
-            .select(F.element_at(names, F.col("gid")).alias("report"), "total", "expected",
-                    (F.col("total") == F.col("expected")).alias("matches")))
+            .where(F.col("report") != "")
+            .select("report", "total", "expected", (F.col("total") == F.col("expected")).alias("matches")))
 
 
 # ---- runs over a folder of tables -------------------------------------------------------

@@ -113,7 +113,7 @@ def load_code_tables(spark: SparkSession, folder: str, names: tuple = LOOKUP_NAM
         table, code, label, _ = CODE_TABLES[name]
         raw = read_table(spark, folder, table, schema=f"{code} string, {label} string")
         frames[name] = normalise_code_table(raw, code, label)
-    safe = True
+    safe = False
     if check and frames:
         key = (spark.sparkContext.applicationId,
                tuple((name, _files_fingerprint(spark, table_path(folder, CODE_TABLES[name][0])))
@@ -133,7 +133,7 @@ def code_tables_from_frames(offence: DataFrame, location: DataFrame, bias: DataF
                      ("offender", offender)):
         code, label = df.columns[:2]
         frames[name] = normalise_code_table(df, code, label)
-    safe = True
+    safe = False
     if check:
         sizes = check_code_tables(frames)
         safe = all(n <= MAX_BROADCAST_CODES for n in sizes.values())

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentscope.functions.columns import MONTH_NAMES
+from incidentscope.session import materialize
 
 
 def _asc(c: str) -> Column:
@@ -63,6 +64,24 @@ def calendar_order(df: DataFrame, month: str = "month", out: str = "month_no") -
     return df.withColumn(out, F.when(pos > 0, pos)).orderBy(F.col(out).asc_nulls_last())
 
 
+def with_position(df: DataFrame, group: str, measure: str, out: str = "position") -> DataFrame:
+    """Add 1 plus the number of rows of the same ``group`` with a greater measure; equal measures share a position.
+
+    For tables of any size. Equal measures are counted first and dealt out by range. A row's position is then its place
+    within its range plus the rows of all higher ranges, so no task sees a whole group.
+    """
+    ranged = materialize(df.groupBy(group, measure).agg(F.count(F.lit(1)).alias("__rows"))
+                         .repartitionByRange(F.col(group), F.col(measure).desc())
+                         .withColumn("__range", F.spark_partition_id()))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    above = ranged.groupBy(group, "__range").agg(F.sum("__rows").alias("__total")).withColumn(
+        "__above", F.sum("__total").over(earlier.partitionBy(group).orderBy("__range")))
+    within = F.sum("__rows").over(earlier.partitionBy(group, "__range").orderBy(F.col(measure).desc()))
+    places = ranged.withColumn("__within", within).join(above, [group, "__range"]).select(
+        group, measure, (1 + F.coalesce("__above", F.lit(0)) + F.coalesce("__within", F.lit(0))).alias(out))
+    return df.join(places, [group, measure]).select(*df.columns, out)
+
+
 def preview(df: DataFrame, order: Sequence[Column], n: int = 20,
             out: str = "row_no") -> DataFrame:
     """The first ``n`` rows in a total order, numbered from 1.

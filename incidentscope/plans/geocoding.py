@@ -25,6 +25,7 @@ from incidentscope.operators.geo import (
     unlocated_places,
 )
 from incidentscope.plans import city
+from incidentscope.session import materialize
 from incidentscope.sources.delimited import write_report
 from incidentscope.sources.tables import (
     gazetteer,
@@ -87,7 +88,7 @@ def geocode_refresh_job(spark: SparkSession, folder: str, out_dir: str) -> dict[
     New rows have the columns ``address, latitude, longitude, comment``; the
     log has ``address, reason``. Both folders must not exist yet.
     """
-    candidates = refresh_candidates(spark, folder)
+    candidates = materialize(refresh_candidates(spark, folder))
     found = geocode_refresh(candidates).select(
         "address", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),
         F.col("status").alias("comment"))

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentscope.plans import city, counts, geocoding, jobs
+from incidentscope.plans import audits, city, counts, geocoding, jobs
 from incidentscope.session import new_scratch_folder
 from incidentscope.sources.delimited import read_report, write_report
 
@@ -44,6 +44,19 @@ places_to_geocode = _written(city.run_places_to_geocode, header=True)
 geocoded_places = _written(geocoding.run_geocode_places, header=True)
 
 
+def geocode_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """New coordinates of places that had none; the places still without any are written beside them and logged."""
+    paths = geocoding.geocode_refresh_job(spark, folder, out or new_scratch_folder(spark, "geocoding"))
+    return read_report(spark, paths["coordinates"], "address string, latitude double, longitude double, comment string",
+                       header=True).toDF("address", "lat", "lon", "status")
+
+
+def incident_validation_report(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Per submission file, rows failing each basic check. The failing rows go to ``quarantine`` with their reasons."""
+    audits.write_quarantine(spark, folder, quarantine or new_scratch_folder(spark, "quarantine"))
+    return audits.run_incident_validation_report(spark, folder)
+
+
 def enriched_incidents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The decoded incident table, written as Parquet by reporting year for later reports."""
     path = out or new_scratch_folder(spark, "enriched")

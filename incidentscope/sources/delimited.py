@@ -9,7 +9,9 @@ and an empty string as ``""``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from incidentscope.sources.tables import INCIDENT_COLUMNS
@@ -103,8 +105,8 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType | str,
 
 
 def write_report(df: DataFrame, path: str, header: bool = False,
-                 single_file: bool = True, overwrite: bool = False) -> None:
-    """Write a report as CSV; fails if ``path`` exists unless ``overwrite``.
+                 single_file: bool = True, overwrite: bool = False, order: Sequence[Column] = ()) -> None:
+    """Write a report as CSV; fails if ``path`` exists unless ``overwrite``. Each file has the rows in ``order``.
 
     ``single_file`` gathers the rows into one part file. The gathering is a
     shuffle into one partition placed after the report's own work, so the
@@ -112,6 +114,8 @@ def write_report(df: DataFrame, path: str, header: bool = False,
     reduced rows pass through one writer task.
     """
     out = df.repartition(1) if single_file else df
+    if order:
+        out = out.sortWithinPartitions(*order)
     (out.write.mode("overwrite" if overwrite else "errorifexists")
      .option("header", "true" if header else "false")
      .options(**_CSV_WRITE_OPTIONS)

@@ -96,10 +96,26 @@ def start_offence_counts_with_watermark(stream: DataFrame, codes: CodeTables, ou
                                         checkpoint: str,
                                         lateness_days: int = DEFAULT_LATENESS_DAYS,
                                         available_now: bool = False) -> StreamingQuery:
-    """Append each closed month's offence counts to a Parquet table."""
+    """Publish the counts that each batch changed, those of months still open included.
+
+    A batch that is run again replaces what it had written. :func:`read_offence_counts` gives the current counts.
+    """
     counts = offence_counts_with_watermark(stream, codes, lateness_days)
-    return (_writer(counts, checkpoint, available_now).format("parquet")
-            .option("path", out).start())
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_snapshot(batch, out, batch_id)
+
+    return _writer(counts, checkpoint, available_now, "update").foreachBatch(publish).start()
+
+
+def read_offence_counts(spark: SparkSession, out: str, lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
+    """Current counts per month and offence; ``closed`` tells whether the month takes no more rows."""
+    published = spark.read.schema("month_start timestamp, offence string, n bigint, batch bigint").parquet(out)
+    current = published.groupBy("month_start", "offence").agg(F.max_by("n", "batch").alias("n"))
+    latest = published.agg(F.max("month_start").alias("latest"))
+    closed = F.expr(f"month_start <= latest - interval {_MONTH_DAYS + int(lateness_days)} days")
+    return current.crossJoin(F.broadcast(latest)).select(
+        F.to_date("month_start").alias("month_start"), "offence", "n", closed.alias("closed"))
 
 
 def start_late_row_capture(stream: DataFrame, out: str, checkpoint: str,
@@ -149,8 +165,7 @@ def run_streaming_offence_counts_with_watermark(spark: SparkSession, folder: str
     codes = load_code_tables(spark, folder, names=("offence",))
     await_completion(start_offence_counts_with_watermark(stream, codes, out, checkpoint,
                                                          available_now=True))
-    return spark.read.parquet(out).select(F.to_date("month_start").alias("month_start"),
-                                          "offence", "n")
+    return read_offence_counts(spark, out)
 
 
 def run_streaming_late_row_capture(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from incidentscope.operators.enrich import enrich_incidents
 from incidentscope.sources.ingest import type_incidents
 from incidentscope.sources.tables import incident_reports
 from incidentscope.streaming.jobs import (
+    read_offence_counts,
     start_incremental_ingest,
     start_late_row_capture,
     start_monthly_bias_counts,
@@ -103,8 +104,8 @@ def test_watermark_closes_months_and_drops_later_rows(spark, scratch):
         await_completion(start_offence_counts_with_watermark(stream, codes, out, ck,
                                                              lateness_days=30,
                                                              available_now=True))
-    got = sorted((str(r.month_start.date()), r.n) for r in spark.read.parquet(out).collect())
-    assert got == [("2015-01-01", 1), ("2015-02-01", 1)]
+    got = sorted((str(r.month_start), r.n, r.closed) for r in read_offence_counts(spark, out, 30).collect())
+    assert got == [("2015-01-01", 1, True), ("2015-02-01", 1, True), ("2016-09-01", 1, False)]
 
 
 def test_mistyped_future_date_closes_no_month(spark, scratch):
@@ -123,7 +124,16 @@ def test_mistyped_future_date_closes_no_month(spark, scratch):
             os.path.join(landing, "b0")).schema, "parquet")
         await_completion(start_offence_counts_with_watermark(stream, codes, out, ck, lateness_days=30,
                                                              available_now=True))
-    assert [(str(r.month_start.date()), r.n) for r in spark.read.parquet(out).collect()] == [("2015-01-01", 2)]
+    got = sorted((str(r.month_start), r.n, r.closed) for r in read_offence_counts(spark, out, 30).collect())
+    assert got == [("2015-01-01", 2, True), ("2015-09-01", 1, False)]
+
+
+def test_watermarked_counts_add_up_to_all_dated_offences(spark, odd):
+    from incidentscope.functions.columns import valid_incident_date
+    from incidentscope.streaming.jobs import run_streaming_offence_counts_with_watermark
+    day = valid_incident_date("incident_date")
+    want = incident_reports(spark, odd).where(F.col("offence_code").isNotNull() & (day <= F.to_date("submitted_at"))).count()
+    assert run_streaming_offence_counts_with_watermark(spark, odd).agg(F.sum("n")).first()[0] == want
 
 
 def test_incremental_ingest_of_raw_text_files(spark, odd, scratch):

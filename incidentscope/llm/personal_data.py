@@ -146,35 +146,34 @@ def mask_spans(text: str | None, spans: list[Span]) -> str | None:
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
 
-def find_personal_data(documents: DataFrame, masked: bool = False) -> DataFrame:
-    """The documents with ``spans``, a list of (kind, start, end, score), in place of the text.
-
-    With ``masked`` the text stays, its findings replaced by their kinds.
-    """
+def find_personal_data(documents: DataFrame) -> DataFrame:
+    """The documents with ``spans``, a list of (kind, start, end, score), in place of the text and of any such column."""
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                          T.StructField("end", T.IntegerType()), T.StructField("score", T.DoubleType())])
-    fields = [f for f in documents.schema.fields if f.name not in ("spans", *([] if masked else ["text"]))]
+    fields = [f for f in documents.schema.fields if f.name not in ("spans", "text")]
     names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            texts = rows["text"].to_pylist()
-            found = [find_spans(x) for x in texts]
-            columns = {n: rows[n] for n in names}
-            if masked:
-                columns["text"] = pa.array(map(mask_spans, texts, found), rows["text"].type)
-            spans = pa.array([[x._asdict() for x in y] for y in found], _SPANS)
-            yield pa.RecordBatch.from_arrays([*columns.values(), spans], [*columns, "spans"])
+            spans = pa.array([[x._asdict() for x in find_spans(y)] for y in rows["text"].to_pylist()], _SPANS)
+            yield pa.RecordBatch.from_arrays([*(rows[n] for n in names), spans], [*names, "spans"])
 
     return documents.mapInArrow(run, T.StructType([*fields, T.StructField("spans", T.ArrayType(span))]))
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """The documents with personal data replaced by its kind; ``n_chars`` follows the new text."""
-    masked = find_personal_data(documents, masked=True)
+    names = documents.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            texts = pa.array([mask_spans(x, find_spans(x)) for x in rows["text"].to_pylist()], rows["text"].type)
+            yield pa.RecordBatch.from_arrays([texts if n == "text" else rows[n] for n in names], names)
+
+    masked = documents.mapInArrow(run, documents.schema)
     if "n_chars" in documents.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return masked.select(*documents.columns)
+    return masked
 
 
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:

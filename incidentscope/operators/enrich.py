@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from incidentscope.functions.columns import month_abbrev, report_year
+from incidentscope.functions.columns import month_abbrev, population_value, report_year
 from incidentscope.operators.lookups import LOOKUP_NAMES, CodeTables, decode_lookup
 
 # Columns of the decoded incident table, in order.
@@ -48,6 +49,12 @@ def prepare_incidents(raw: DataFrame) -> DataFrame:
     return out.withColumns(added) if added else out
 
 
+def population_number(rows: DataFrame) -> Column:
+    """The population as a number: parsed where rows are raw text, as it is where they are typed."""
+    typed = isinstance(rows.schema["population"].dataType, T.NumericType)
+    return F.col("population").cast("double") if typed else population_value("population")
+
+
 def add_labels(prepared: DataFrame, codes: CodeTables,
                labels: Iterable[str] = LOOKUP_NAMES) -> DataFrame:
     """Decode only the wanted codes into labels; each is a broadcast left join."""

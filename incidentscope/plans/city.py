@@ -19,10 +19,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from incidentscope.functions.columns import point_caption, population_value
+from incidentscope.functions.columns import point_caption
 from incidentscope.operators.aggregate import rate_by, sum_by
+from incidentscope.operators.enrich import population_number
 from incidentscope.operators.geo import (
     attach_coordinates,
     coordinates_by_place,
@@ -44,14 +44,8 @@ COUNT_COLUMNS = ["city", "state", "offence", "n", "lat", "lon"]
 
 
 def city_incidents(enriched: DataFrame) -> DataFrame:
-    """The narrow incident rows the city reports need: ``city, state, offence, yr, pop, n``.
-
-    Raw rows carry the population as text and are parsed; typed rows already
-    hold a number.
-    """
-    numeric = isinstance(enriched.schema["population"].dataType, T.NumericType)
-    pop = F.col("population").cast("double") if numeric else population_value("population")
-    return enriched.select("city", "state", "offence", "yr", pop.alias("pop"),
+    """The narrow incident rows the city reports need: ``city, state, offence, yr, pop, n``."""
+    return enriched.select("city", "state", "offence", "yr", population_number(enriched).alias("pop"),
                            F.col("offence_code").isNotNull().cast("bigint").alias("n"))
 
 

@@ -15,10 +15,10 @@ from incidentscope.functions.columns import (
     arrived_late,
     MONTH_NAMES,
     month_number_of_abbrev,
-    population_value,
     valid_incident_date,
 )
 from incidentscope.operators.aggregate import sum_by
+from incidentscope.operators.enrich import population_number
 from incidentscope.operators.quality import LATE_AFTER_DAYS
 from incidentscope.operators.rank import dominant
 from incidentscope.plans import counts
@@ -46,7 +46,7 @@ def city_rankings(rows: DataFrame, year: int = RANKING_YEAR,
     used, which gives the lower, conservative rate. Cities without a usable
     population have no rate. Ties are broken by city name.
     """
-    pop = population_value("population")
+    pop = population_number(rows)
     per_city = (rows.where(F.col("yr") == F.lit(year))
                 .groupBy("state", "city")
                 .agg(F.count("offence_code").alias("n"),

@@ -13,6 +13,7 @@ from incidentscope.operators.lookups import CodeTables
 from incidentscope.operators.quality import duplicate_report_audit, population_conflicts, unknown_code_audit, validation_report
 from incidentscope.operators.rank import with_position
 from incidentscope.plans import city, completeness, refresh, residents
+from incidentscope.plans.comparisons import city_rankings
 from incidentscope.sources.tables import INCIDENT_COLUMNS, incident_reports
 
 _TYPES = {"report_id": "bigint", "agency_id": "bigint", "victim_count": "int", "submitted_at": "timestamp"}
@@ -40,6 +41,11 @@ def test_state_rate_takes_the_largest_population_of_each_place(spark):
     assert [tuple(r) for r in got] == [("OR", 2015, 4, 2000.0, 2.0, 2)]
 
 
+def test_city_rankings_of_typed_rows_keep_large_cities(spark):
+    rows = spark.createDataFrame([("A", "OR", 2015, 12_000_000.0, "X")], "city string, state string, yr int, population double, offence_code string")
+    assert [r.population for r in city_rankings(rows).collect()] == [12_000_000.0]
+
+
 def test_expected_offences_follow_population(spark):
     rows = _incidents(spark, *[{}] * 9, *[{"city": "B", "population": "3000"}] * 11)
     got = {r.city: (r.n, r.expected, round(r.score, 3)) for r in

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from incidentscope.plans import audits, city, counts, views
+from incidentscope.plans import audits, city, counts, jobs, views
 
 
 def formatted_plan(df) -> str:
@@ -58,6 +58,16 @@ def test_validation_report_scans_incidents_once(spark, small):
     assert _incident_scans(plan) == 1
 
 
+@pytest.mark.parametrize("run", [city.run_city_rates_all_years, city.run_city_counts_all_years])
+def test_all_years_city_reports_scan_incidents_once(spark, small, run):
+    assert _incident_scans(formatted_plan(run(spark, small))) == 1
+
+
+def test_several_reports_start_from_counted_incidents(spark, small):
+    for report in jobs.dashboard_reports(spark, small).values():
+        assert _incident_scans(formatted_plan(report)) == 0
+
+
 def test_reconciliation_scans_incidents_once(spark, small):
     plan = formatted_plan(views.run_count_reconciliation(spark, small))
     assert _incident_scans(plan) == 1

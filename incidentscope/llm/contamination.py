@@ -31,7 +31,7 @@ from incidentscope.sources.tables import read_table
 
 WINDOW = 10
 #: Characters of benchmark text searched for in one pass.
-PART_CHARS = 20_000_000
+PART_CHARS = 2_000_000
 _TABLE_BITS = 20
 _PAIR = 0xA0761D6478BD642F
 

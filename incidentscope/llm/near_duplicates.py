@@ -14,7 +14,9 @@ least 75 % (Jaccard). The work goes from cheap to exact:
 3. Pairs that meet are compared by 128 further two-bit symbols. Those within reach
    form candidate groups.
 4. Within candidate groups the full shingle sets decide. A heavy group is cut into
-   blocks, and each pair of blocks is compared on its own.
+   blocks, and all its sets are first compared with a few pivots. Sets similar to one pivot are connected already,
+   and by the triangle inequality a set far from the pivot is similar to none of them, so only
+   what lies between is compared further. The work for many versions of one text grows with their number, not its square.
 
 Texts are lower-cased (A-Z); words are separated by space, \\t, \\n, \\v, \\f and \\r. A text of
 one to four words is one shingle. Null, empty or blank texts have no shingles, link with nothing and
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentscope.llm.graph import (
@@ -53,6 +55,8 @@ SKETCH_DISTANCE = 45
 KEY_ROWS = 2000
 #: Weight of a block of a candidate group: shingles, and 2000 for each document.
 BLOCK_WEIGHT = 3_000_000
+#: How many sets of a heavy candidate group all others are compared with first.
+PIVOTS = 16
 
 _JOIN = 0xD6E8FEB86659FD93
 _rng = np.random.default_rng(20110101)
@@ -192,31 +196,116 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _shared_and_union(blobs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """How many members each two packed sets share, and how many they have together."""
+    sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in blobs]
+    sizes = np.array([len(s) for s in sets], dtype=np.float64)
+    both = overlaps(sets).astype(np.float64)
+    return both, sizes[:, None] + sizes - both
+
+
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the sets of each block with one another and with their group's pivots, which come first.
+
+    ``link`` connects similar sets. ``home`` is the first pivot similar to a set, or ``PIVOTS`` if none is; ``near`` are the
+    pivots before it to whose sets this one may still be similar. Both are null for the pivots' extra rows.
+    """
+    for rows, first, _ in whole_groups(batches, ["root", "block"]):
+        shape, pivot = rows["shape"].to_numpy(), rows["pivot"].to_numpy()
+        for start, end in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+            both, union = _shared_and_union(rows["shingles"].slice(start, end - start))
+            a, b = np.nonzero(np.triu(100 * both >= SIMILAR_PERCENT * union, 1))
+            link = shape[start + smallest_reachable(end - start, a, b)]
+            own = pivot[start:end] == PIVOTS
+            numbers, column = np.unique(pivot[start:end][~own], return_index=True)
+            both, union = both[:, column], union[:, column]
+            home = np.full(end - start, PIVOTS, dtype=np.int32)
+            for number in numbers[::-1]:
+                home[100 * both[:, number] >= SIMILAR_PERCENT * union[:, number]] = number
+            within = (100 * both >= (2 * SIMILAR_PERCENT - 100) * union) & (numbers < home[:, None])
+            near = [np.flatnonzero(x) if o else None for x, o in zip(within, own, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [rows["root"].slice(start, end - start).combine_chunks(), pa.array(shape[start:end]), pa.array(link),
+                 pa.array(home, mask=~own), pa.array(near, pa.list_(pa.int32()))],
+                ["root", "shape", "link", "home", "near"])
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect what is similar by the full shingle sets."""
-    for rows, first, _ in whole_groups(batches, ["root", "low", "high"]):
+    for rows, first, _ in whole_groups(batches, ["root", "home", "low", "high"]):
         shape = rows["shape"].to_numpy()
-        blobs = rows["shingles"]
         links: list[np.ndarray] = []
         for start, end in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
             if end - start < 2:
                 continue
-            sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in blobs.slice(start, end - start)]
-            sizes = np.array([len(s) for s in sets], dtype=np.float64)
-            both = overlaps(sets).astype(np.float64)
-            a, b = np.nonzero(np.triu(100 * both >= SIMILAR_PERCENT * (sizes[:, None] + sizes - both), 1))
-            root = smallest_reachable(len(sets), a, b)
-            linked = np.flatnonzero(root != np.arange(len(sets)))
+            both, union = _shared_and_union(rows["shingles"].slice(start, end - start))
+            root = smallest_reachable(end - start, *np.nonzero(np.triu(100 * both >= SIMILAR_PERCENT * union, 1)))
+            linked = np.flatnonzero(root != np.arange(end - start))
             links.append(np.stack([shape[start + linked], shape[start + root[linked]]]))
         if links:
             a, b = np.concatenate(links, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def _place(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of heavy groups after a comparison with their block and the group's pivots."""
+    drawn = Window.partitionBy("root").orderBy(F.xxhash64("shape"), "shape")
+    pivots = (members.select("root", "shape", "blocks", F.row_number().over(drawn).alias("number"))
+              .where(F.col("number") <= PIVOTS)
+              .select("shape", (F.col("number") - 1).alias("pivot"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("block")))
+    columns = ["root", "block", "pivot", "shape", "shingles"]
+    dealt = (sets.withColumn("pivot", F.lit(PIVOTS)).select(columns)
+             .unionByName(sets.drop("block").join(pivots, "shape").select(columns)))
+    return (dealt.repartition("root", "block").sortWithinPartitions("root", "block", "pivot")
+            .mapInArrow(_placed, "root long, shape long, link long, home int, near array<int>"))
+
+
+def _still_open(placed: DataFrame, weight: int) -> DataFrame:
+    """Deal sets that may have links not found yet to groups of bounded weight: ``root, home, low, high, shape``.
+
+    Sets without a similar pivot meet one another, and the sets near a pivot meet those at home there.
+    """
+    columns = ["root", "home", "low", "high", "shape"]
+    alone = in_block_pairs(with_blocks(placed.where(F.col("home") == PIVOTS), "root", "shape", weight, "weight"))
+    guests = placed.select("root", "shape", "weight", F.explode("near").alias("home"))
+
+    def count_blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("root", "home").agg(F.ceil(F.sum("weight") / weight).cast("int").alias(name))
+
+    met = count_blocks(placed, "rows").join(count_blocks(guests, "columns"), ["root", "home"])
+    at_home = (placed.join(met, ["root", "home"]).withColumn("low", F.expr("cast(pmod(xxhash64(shape), rows) as int)"))
+               .withColumn("high", F.explode(F.expr("sequence(0, columns - 1)"))))
+    guests = (guests.join(met, ["root", "home"]).withColumn("high", F.expr("cast(pmod(xxhash64(shape), columns) as int)"))
+              .withColumn("low", F.explode(F.expr("sequence(0, rows - 1)"))))
+    return alone.select(columns).unionByName(at_home.select(columns)).unionByName(guests.select(columns))
+
+
+def _similar(members: DataFrame, texts: DataFrame, weight: int) -> DataFrame:
+    """Links ``(a, b)`` that connect the members of candidate groups by their full shingle sets."""
+    members = materialize(with_blocks(members, "root", "shape", weight, "n_shingles + 2000"))
+    sets = (texts.join(members.select("root", "shape", "blocks", "block", F.col("first_id").alias("doc_id")), "doc_id")
+            .mapInArrow(by_chunk(_sets_of_class), "root long, shape long, blocks int, block int, shingles binary"))
+    heavy = members.where("blocks > 1")
+    some_heavy = not heavy.isEmpty()
+    if some_heavy:
+        sets = materialize(sets)
+    groups = (sets.where("blocks = 1")
+              .select("root", F.lit(0).alias("home"), F.lit(0).alias("low"), F.lit(0).alias("high"), "shape", "shingles"))
+    if some_heavy:
+        placed = materialize(_place(heavy, sets.where("blocks > 1")))
+        known = (placed.where("home is not null").drop("link")
+                 .join(heavy.select("shape", F.expr("n_shingles + 2000").alias("weight")), "shape"))
+        groups = groups.unionByName(_still_open(known, weight).join(sets.select("shape", "shingles"), "shape"))
+    keys = ["root", "home", "low", "high"]
+    links = groups.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_confirmed, "a long, b long")
+    return links.unionByName(placed.select(F.col("shape").alias("a"), F.col("link").alias("b"))) if some_heavy else links
+
+
+def near_duplicates(documents: DataFrame, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links; ``kept`` marks that document.
+    ``block_weight`` bounds what one comparison of full sets holds in memory, not the result.
     """
     texts = documents.select("doc_id", "text")
     features = materialize(texts.mapInArrow(by_chunk(_features), _FEATURES))
@@ -229,12 +318,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .mapInArrow(_near_signatures, "a long, b long"))
     groups = connected_components(near)
     members = classes.drop("signature").join(groups, F.col("shape") == F.col("node")).drop("node")
-    members = with_blocks(members, "root", "shape", BLOCK_WEIGHT, "n_shingles + 2000")
-    sets = (texts.join(members.withColumnRenamed("first_id", "doc_id"), "doc_id")
-            .mapInArrow(by_chunk(_sets_of_class), "root long, shape long, blocks int, block int, shingles binary"))
-    links = (in_block_pairs(sets).repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
-             .mapInArrow(_confirmed, "a long, b long"))
-    linked = connected_components(links)
+    linked = connected_components(_similar(members, texts, block_weight))
     first_ids = features.groupBy("shape").agg(F.min("doc_id").alias("first_id"))
     named = (first_ids.join(linked, F.col("shape") == F.col("node"), "left")
              .select("shape", "first_id", F.coalesce("root", "shape").alias("root")))

@@ -15,8 +15,10 @@ uniform draws from that alphabet:
 * serial correlation of neighbouring characters.
 
 Ordinary text can pass by luck, the more so the shorter it is. The chance that text repeats its characters as seldom as
-the run does falls with length, and serves as p-value; the Benjamini-Hochberg rule over all runs of a document
-keeps the expected share of false findings at 1 %. Findings that overlap a base finding are left out.
+the run does falls with length, and serves as p-value. Hexadecimal runs repeat theirs as often as text; their p-value
+is the chance that text has no letters but a to f and changes as often between letters and digits. The Benjamini-Hochberg
+rule over all runs of a document keeps the expected share of false findings at 1 %. Findings that overlap a base
+finding are left out.
 
 Offsets are code points, ends exclusive. Null and empty texts have no findings; repeated rows are searched one
 by one; other columns are ignored.
@@ -45,6 +47,10 @@ FALSE_SHARE = 0.01
 MOST_OFF = 3.0
 #: The chance that two characters of ordinary text are the same.
 TEXT_REPEAT = 0.065
+#: The chance that a letter of ordinary text is one of a to f.
+TEXT_HEX = 0.32
+#: The chance that a letter is followed by a digit, or a digit by a letter, in names and numbers that people write.
+TEXT_CHANGE = 0.1
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 
@@ -84,7 +90,8 @@ def _decoded(run: Column) -> Column:
     return F.struct(run["start"].alias("start"), run["end"].alias("end"), text.alias("text"), alphabet.alias("alphabet"))
 
 
-#: For each run: whether it passes all tests, and the chance that ordinary text repeats characters as seldom.
+#: For each run: whether it passes all tests, and the chance that ordinary text looks as random. The chance of as many
+#: changes between letters and digits is Chernoff's bound.
 _BATTERY = """
 transform(transform(transform(runs, x -> struct(
     x.start, x.end, double(length(x.text)) as n, double(length(x.alphabet)) as k,
@@ -95,14 +102,19 @@ transform(transform(transform(runs, x -> struct(
     aggregate(x.counts, 0D, (s, c) -> s + (c - x.n / x.k) * (c - x.n / x.k) * x.k / x.n) as chi,
     aggregate(sequence(2, int(x.n)), 0D, (s, i) -> s + if((x.codes[i - 1] < x.k / 2) <> (x.codes[i - 2] < x.k / 2), 1D, 0D)) as turns,
     aggregate(sequence(2, int(x.n)), 0D, (s, i) -> s
-        + (x.codes[i - 1] - (x.k - 1) / 2) * (x.codes[i - 2] - (x.k - 1) / 2)) * 12 / (x.k * x.k - 1) as serial)),
+        + (x.codes[i - 1] - (x.k - 1) / 2) * (x.codes[i - 2] - (x.k - 1) / 2)) * 12 / (x.k * x.k - 1) as serial,
+    if(x.k = 16, size(filter(x.codes, c -> c >= 10)), 0) as letters,
+    if(x.k = 16, aggregate(sequence(2, int(x.n)), 0D, (s, i) -> s + if((x.codes[i - 1] < 10) <> (x.codes[i - 2] < 10), 1D, 0D)), 0D)
+      as changes)),
   x -> struct(x.start, x.end,
     (x.chi - (x.k - 1)) / sqrt(2 * (x.k - 1) * (1 - 1 / x.n)) <= {off}
       and abs(x.turns - (x.n - 1) / 2) / sqrt((x.n - 1) / 4) <= {off}
       and abs(x.serial) / sqrt(x.n - 1) <= {off} as passes,
-    aggregate(sequence(0, int(x.repeats)), struct(1D as term, 0D as total), (s, i) -> struct(
+    case when x.k = 16 then pow({hex}, x.letters) * if(x.changes > (x.n - 1) * {change},
+        exp(x.changes - (x.n - 1) * {change} + x.changes * ln((x.n - 1) * {change} / x.changes)), 1D)
+      else aggregate(sequence(0, int(x.repeats)), struct(1D as term, 0D as total), (s, i) -> struct(
         s.term * x.n * (x.n - 1) / 2 * {repeat} / (i + 1) as term, s.total + s.term as total),
-      s -> s.total) * exp(-x.n * (x.n - 1) / 2 * {repeat}) as chance))
+      s -> s.total) * exp(-x.n * (x.n - 1) / 2 * {repeat}) end as chance))
 """
 
 
@@ -116,7 +128,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     overlap = "exists(base, y -> x.start < y.end and y.start < x.end)"
     found = (found.withColumn("runs", F.expr(f"filter(runs, x -> not {overlap})"))
              .withColumn("tested", F.when(F.size("runs") > 0, F.expr(
-                 _BATTERY.format(off=MOST_OFF, repeat=TEXT_REPEAT))))
+                 _BATTERY.format(off=MOST_OFF, repeat=TEXT_REPEAT, hex=TEXT_HEX, change=TEXT_CHANGE))))
              .withColumn("ranked", F.expr("array_sort(transform(filter(tested, x -> x.passes), x -> x.chance))"))
              .withColumn("limit", F.expr(
                  f"array_max(filter(ranked, (p, i) -> p <= {FALSE_SHARE} * (i + 1) / size(tested)))"))

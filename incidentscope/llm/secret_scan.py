@@ -6,7 +6,7 @@ All work is done by Spark's own functions. Base findings, leftmost first and wit
 * ``access``: ``AKIA`` and capitals or digits, at least 16 characters;
 * ``hex``: at least 32 digits ``0-9a-f``.
 
-Besides, every run of 20 to 200 key characters with a letter and a digit is tested for randomness (``random``). Its
+Besides, every run of at least 20 key characters with a letter and a digit is tested for randomness (``random``). Its
 encoding is inferred from the characters it uses: hexadecimal, letters and digits, or base 64. A run must look like
 uniform draws from that alphabet:
 
@@ -39,8 +39,8 @@ SHAPES = {
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
     # Runs that may be keys: whole, and with a letter and a digit.
-    "random": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,199}[0-9])(?=[0-9+/_=-]{0,199}[A-Za-z])"
-               r"[A-Za-z0-9+/_=-]{20,200}(?![A-Za-z0-9+/_=-])", 0, 20),
+    "random": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
+               r"[A-Za-z0-9+/_=-]{20,}+", 0, 20),
 }
 FALSE_SHARE = 0.01
 #: How many standard deviations a random run may be off in each test.
@@ -91,7 +91,8 @@ def _decoded(run: Column) -> Column:
 
 
 #: For each run: whether it passes all tests, and the chance that ordinary text looks as random. The chance of as many
-#: changes between letters and digits is Chernoff's bound.
+#: changes between letters and digits is Chernoff's bound, as is that of as few repeats in more than 100 characters,
+#: where the sum's terms would leave the range of doubles.
 _BATTERY = """
 transform(transform(transform(runs, x -> struct(
     x.start, x.end, double(length(x.text)) as n, double(length(x.alphabet)) as k,
@@ -112,6 +113,8 @@ transform(transform(transform(runs, x -> struct(
       and abs(x.serial) / sqrt(x.n - 1) <= {off} as passes,
     case when x.k = 16 then pow({hex}, x.letters) * if(x.changes > (x.n - 1) * {change},
         exp(x.changes - (x.n - 1) * {change} + x.changes * ln((x.n - 1) * {change} / x.changes)), 1D)
+      when x.n > 100 then if(x.repeats < x.n * (x.n - 1) / 2 * {repeat}, exp(x.repeats - x.n * (x.n - 1) / 2 * {repeat}
+        + x.repeats * ln(x.n * (x.n - 1) / 2 * {repeat} / x.repeats)), 1D)
       else aggregate(sequence(0, int(x.repeats)), struct(1D as term, 0D as total), (s, i) -> struct(
         s.term * x.n * (x.n - 1) / 2 * {repeat} / (i + 1) as term, s.total + s.term as total),
       s -> s.total) * exp(-x.n * (x.n - 1) / 2 * {repeat}) end as chance))

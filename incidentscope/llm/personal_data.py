@@ -9,7 +9,8 @@ The base kinds are always reported where their pattern and check hold:
 
 Further kinds need a checksum or words that speak for them, and don't overlap base spans:
 
-* ``iban``: two letters, two check digits and an account number whose remainder modulo 97 is 1;
+* ``iban``: two letters, two check digits and an account number whose remainder modulo 97 is 1, as long as the country
+  prescribes;
 * ``national``: 6 to 15 digits in groups right after words such as "phone", "passport" or "account".
 
 Each span has a score from 0 to 1: 0.5 for the pattern, more for a passed checksum, more or less for context words
@@ -52,6 +53,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+_WORD_END = re.compile(r"(?<=[A-Z0-9])(?= |$)")
+#: Characters of an international account number, by country.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 
 class Span(NamedTuple):
@@ -91,6 +99,25 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, without the capitals and numbers that follow them.
+
+    The number ends with a word: where its country's length is reached or, for countries without a known length, at
+    the last word with which it passes the check.
+    """
+    found = _IBAN.search(text)
+    while found:
+        start, done = found.start(), found.start() + 1
+        length = _IBAN_LENGTHS.get(found[0][:2])
+        for end in reversed([m.start() for m in _WORD_END.finditer(found[0])]):
+            account = found[0][:end].replace(" ", "")
+            if (len(account) == length if length else len(account) >= 15) and passes_mod97(account):
+                done = start + end
+                yield start, done
+                break
+        found = _IBAN.search(text, done)
+
+
 def _score(text: str, kind: str, start: int, checked: bool) -> float:
     before = text[max(0, start - CONTEXT_CHARS):start]
     score = 0.5 + 0.3 * checked
@@ -123,10 +150,7 @@ def find_spans(text: str | None) -> list[Span]:
         for m in _PHONE.finditer(text):
             if 8 <= sum(c.isdigit() for c in m[0]) <= 15:
                 out.append(Span("phone", *m.span(), _score(text, "phone", m.start(), False)))
-    for m in _IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if passes_mod97(account):
-            others.append(Span("iban", *m.span(), _score(text, "iban", m.start(), True)))
+    others += [Span("iban", a, b, _score(text, "iban", a, True)) for a, b in _ibans(text)]
     others = [x for x in others if x.score >= EXTRA_SCORE and not any(x.start < y.end and y.start < x.end for y in out)]
     return out + sorted(others, key=lambda x: (KINDS.index(x.kind), x.start))
 

@@ -13,12 +13,14 @@ digits, letters and characters beyond ASCII. Null texts have no words; items wit
 item without an id marks words but isn't counted. Repeated items count once per id.
 
 The benchmark is cut into parts of bounded size by item. Each part is sent to the executors
-and searched in one pass over the documents, so a large benchmark means more passes, not more memory.
+and searched in one pass over the documents, so a large benchmark means more passes, not more memory. What the later
+passes find is put together by text, as ids may be missing or repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -157,20 +159,22 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, part_chars: i
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, -(-total // part_chars))
-    found = None
+    texts = documents.select("doc_id", "text")
+    schema = "doc_id long, n_words long, hit_words array<int>, items array<string>"
+    if parts > 1:
+        texts, schema = texts.withColumn("key", F.sha2("text", 256)), schema.replace("n_words", "key string, n_words")
+    passes = []
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().toArrow()
         sent = spark.sparkContext.broadcast((chosen["text"].combine_chunks(), chosen["item_id"].to_pylist()))
-        one = documents.select("doc_id", "text").mapInArrow(
-            _searcher(lambda sent=sent: build_patterns(*sent.value)),
-            "doc_id long, n_words long, hit_words array<int>, items array<string>")
-        found = one if found is None else found.unionByName(one)
+        passes.append(texts.mapInArrow(_searcher(lambda sent=sent: build_patterns(*sent.value)), schema))
     if parts == 1:
-        return found
-    return (found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
+        return passes[0]
+    later = reduce(DataFrame.unionByName, (x.where(F.size("hit_words") > 0).select("key", "hit_words", "items") for x in passes[1:]))
+    later = later.groupBy("key").agg(*(F.flatten(F.collect_set(c)).alias(f"later_{c}") for c in ("hit_words", "items")))
+    return passes[0].join(later, "key", "left").select("doc_id", "n_words", *(
+        F.when(F.col(f"later_{c}").isNull(), F.col(c)).otherwise(F.array_sort(F.array_union(c, f"later_{c}"))).alias(c)
+        for c in ("hit_words", "items")))
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -65,6 +65,18 @@ def test_each_document_gets_one_row(spark, odd_folder, no_rows, run):
     assert run(spark, no_rows).collect() == []
 
 
+def test_benchmark_parts_do_not_change_the_result(spark, odd_folder):
+    docs = spark.read.parquet(f"{odd_folder}/documents.parquet").select("doc_id", "text")
+    more = [(2, "menu menu menu"), (None, "some text without an id"), (None, "the town hall"), (2, "town hall and menu menu menu")]
+    docs = docs.unionByName(spark.createDataFrame(more, docs.schema))
+    benchmark = spark.read.parquet(f"{odd_folder}/benchmark.parquet").unionByName(
+        spark.createDataFrame([("d", "town hall"), ("e", "the bridge"), ("f", "menu menu")], "item_id string, text string"))
+    whole, parts = (sorted(map(repr, contamination.find_contamination(docs, benchmark, part_chars=n).collect()))
+                    for n in (contamination.PART_CHARS, 10))
+    assert len(parts) == len(ROWS) + len(more)
+    assert parts == whole
+
+
 def test_all_tokens_of_odd_documents_are_packed(spark, odd_folder, no_rows):
     got = packing.run_packing(spark, odd_folder).toPandas()
     whole = got[got["start"] == 0]

@@ -63,7 +63,7 @@ _rng = np.random.default_rng(20110101)
 _MULTIPLY = _rng.integers(1, 1 << 32, SKETCH_SYMBOLS, dtype=np.uint32) | np.uint32(1)
 _ADD = _rng.integers(0, 1 << 32, SKETCH_SYMBOLS, dtype=np.uint32)
 
-_FEATURES = "doc_id long, n_shingles long, shape long, keys array<long>, s0 long, s1 long, s2 long, s3 long"
+_FEATURES = "doc_id long, version long, n_shingles long, shape long, keys array<long>, s0 long, s1 long, s2 long, s3 long"
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -131,10 +131,10 @@ def _features(rows: pa.RecordBatch) -> pa.RecordBatch:
         keys, sketch[:, full] = _signatures(shingles, np.append(first[full], first[-1]))
     lists = np.concatenate([[0], np.cumsum(np.where(empty, 0, per_key))]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [rows["doc_id"].cast(pa.int64()), pa.array(np.diff(first)), pa.array(_set_hashes(shingles, first), mask=empty),
+        [rows["doc_id"].cast(pa.int64()), rows["version"], pa.array(np.diff(first)), pa.array(_set_hashes(shingles, first), mask=empty),
          pa.ListArray.from_arrays(pa.array(lists), pa.array(keys.ravel().view(np.int64))),
          *(pa.array(x.view(np.int64)) for x in sketch)],
-        ["doc_id", "n_shingles", "shape", "keys", "s0", "s1", "s2", "s3"])
+        ["doc_id", "version", "n_shingles", "shape", "keys", "s0", "s1", "s2", "s3"])
 
 
 def _near_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,14 +301,10 @@ def _similar(members: DataFrame, texts: DataFrame, weight: int) -> DataFrame:
     return links.unionByName(placed.select(F.col("shape").alias("a"), F.col("link").alias("b"))) if some_heavy else links
 
 
-def near_duplicates(documents: DataFrame, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
-
-    ``component_id`` is the smallest ``doc_id`` reachable over links; ``kept`` marks that document.
-    ``block_weight`` bounds what one comparison of full sets holds in memory, not the result.
-    """
+def _components(documents: DataFrame, block_weight: int) -> DataFrame:
+    """The rows of ``near_duplicates`` with ``version``, a hash of the text, and ``root``, which tells components apart."""
     texts = documents.select("doc_id", "text")
-    features = materialize(texts.mapInArrow(by_chunk(_features), _FEATURES))
+    features = materialize(texts.withColumn("version", F.xxhash64("text")).mapInArrow(by_chunk(_features), _FEATURES))
     classes = (features.where("shape is not null").groupBy("shape")
                .agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
                     F.any_value(F.struct("keys", "s0", "s1", "s2", "s3")).alias("signature")))
@@ -325,22 +321,34 @@ def near_duplicates(documents: DataFrame, block_weight: int = BLOCK_WEIGHT) -> D
     smallest = named.join(linked.select("root").distinct(), "root").groupBy("root").agg(
         F.min("first_id").alias("least_id"))
     named = named.join(smallest, "root", "left").select(
-        F.col("shape").alias("class"), F.coalesce("least_id", "first_id").alias("component_id"))
-    return (features.select("doc_id", "n_shingles", "shape")
+        F.col("shape").alias("class"), "root", F.coalesce("least_id", "first_id").alias("component_id"))
+    return (features.select("doc_id", "version", "n_shingles", "shape")
             .join(named.where("class is not null"), F.col("shape") == F.col("class"), "left")
-            .select("doc_id", "n_shingles",
+            .select("doc_id", "version", "root", "n_shingles",
                     F.when(F.col("shape").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
                     .alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def near_duplicates(documents: DataFrame, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links; ``kept`` marks that document.
+    ``block_weight`` bounds what one comparison of full sets holds in memory, not the result.
+    """
+    return _components(documents, block_weight).drop("version", "root")
+
+
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest ``doc_id``, once.
 
-    Documents without an id stay.
+    Unrelated texts that share an id all stay, as do documents without an id.
     """
-    kept = near_duplicates(documents).where("kept and doc_id is not null").select("doc_id").distinct()
-    known = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = (_components(documents, BLOCK_WEIGHT).where("kept and doc_id is not null")
+            .groupBy(F.col("doc_id").alias("kept_id"), "root").agg(F.min("version").alias("kept_version")).drop("root"))
+    known = (documents.where("doc_id is not null")
+             .join(kept, (documents["doc_id"] == kept["kept_id"]) & (F.xxhash64(documents["text"]) == kept["kept_version"]), "left_semi")
+             .dropDuplicates(["doc_id", "text"]))
     return known.unionByName(documents.where("doc_id is null"))
 
 

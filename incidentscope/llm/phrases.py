@@ -3,15 +3,15 @@
 Words are runs without spaces or tabs inside a piece of text; punctuation and line breaks end a piece, and no phrase
 crosses them. Languages are counted apart, with texts of no language under ``und``. A null text has no words.
 
-Counting takes three readings of the texts. The first counts words. The second routes the two leading words of every
-suffix by their hash, to learn which pairs are frequent. The third sorts suffixes: multikey three-way quicksort of pointers
-splits them by their first word, then splits those with equal words by the next, down to four words; the sizes of the
-equal partitions are the counts. Suffixes whose leading pair is infrequent over all texts are abandoned before they are sorted,
-and sizes are added up over all tasks by phrase, so no word or phrase is too common for a task.
+Counting takes several readings of the texts. The first ones learn what is frequent: words, then pairs of frequent words, then
+triples of frequent pairs. Each routes its phrases by their hash and adds up over all texts. The last reading sorts suffixes: multikey
+three-way quicksort of pointers splits them by their first word, then splits those with equal words by the next, down to
+four words; the sizes of the equal partitions are the counts. Where the leading words are infrequent over all texts, a suffix is
+abandoned before it is sorted. Sizes are added up over all tasks by phrase, so no word or phrase is too common for a task.
 
-What is frequent reaches the tasks as one bit per hash, 32 MB however large the texts are. Two pairs with the same
+What is frequent reaches the tasks as one bit per hash, 16 MB for each length however large the texts are. Phrases that share a
 bit only make more suffixes worth sorting; counts stay exact. With more than some billion distinct pairs few are ruled out this way,
-and the third reading moves about as many rows as there are words.
+and the last reading moves several rows for each word.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +35,7 @@ COVERED_PERCENT = 80
 FIRST = 2000
 UNKNOWN = "und"
 
-READ_BYTES = 4_000_000
-BITS = 28
+BITS = 27
 SALTS = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -56,27 +56,47 @@ class Read:
         self.row = np.repeat(np.arange(rows.num_rows), np.diff(first))
         self.langs = pc.fill_null(rows["lang"].cast(pa.string()), UNKNOWN)
         names, at = text_bytes(self.langs)
-        self.lang = mix(hash_spans(names, at[:-1], at[1:]))[self.row]
-        self.words = mix(hash_spans(self.text, self.begin, self.end) ^ self.lang)
+        self.words = mix(hash_spans(self.text, self.begin, self.end) ^ mix(hash_spans(names, at[:-1], at[1:]))[self.row])
         ends = np.cumsum(_ENDS_PIECE[self.text], dtype=np.int32)[self.begin]
         self.joined = np.zeros(len(self.words), dtype=bool)
         self.joined[:-1] = (self.row[1:] == self.row[:-1]) & (ends[1:] == ends[:-1])
 
+    def follow(self, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """How many words from each one on may be a frequent phrase, and hashes of the phrases of the last length.
+
+        ``frequent`` has the bits of frequent words, pairs and so on. The last length is one more; its phrases only need
+        frequent parts.
+        """
+        reach, hashes = np.zeros(len(self.words), dtype=np.int8), self.words
+        going = np.ones(len(self.words), dtype=bool)
+        for length, bits in enumerate(frequent, 1):
+            at = np.flatnonzero(going)
+            bit = _bit(hashes[at])
+            going[at] = (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+            reach += going
+            going[:-1] &= going[1:] & self.joined[:-1]
+            going[-1:] = False
+            hashes = mix(hashes * np.uint64(3) + np.append(self.words[length:], np.zeros(min(length, len(hashes)), np.uint64)))
+        return reach + going, hashes
+
+    def spell(self, first: np.ndarray, length: int) -> pa.Array:
+        """The phrases of ``length`` words from ``first`` on, with single spaces."""
+        text = self.text.tobytes()
+        spans = zip(self.begin[first].tolist(), self.end[first + length - 1].tolist(), strict=True)
+        found = [text[a:b] for a, b in spans]
+        if length > 1:
+            letters = sum(self.end[first + k] - self.begin[first + k] for k in range(length))
+            wide = self.end[first + length - 1] - self.begin[first] > letters + length - 1
+            tabs = np.cumsum(self.text == 0x09, dtype=np.int32)
+            for i in np.flatnonzero(wide | (tabs[self.end[first + length - 1] - 1] > tabs[self.begin[first]])).tolist():
+                found[i] = b" ".join(x for x in found[i].replace(b"\t", b" ").split(b" ") if x)
+        return pa.array(found, pa.binary()).cast(pa.string())
+
 
 def _bit(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """A hash for each word with the next one; the last has none."""
-    return mix(words[:-1] * np.uint64(3) + words[1:])
-
-
-def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = _bit(hashes)
-    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def equal_partitions(words: np.ndarray, reach: np.ndarray, deepest: int = LONGEST) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Multikey three-way quicksort of suffixes: ``(n, pointers, sizes)`` of the groups with equal first ``n`` words.
 
@@ -109,19 +129,6 @@ def equal_partitions(words: np.ndarray, reach: np.ndarray, deepest: int = LONGES
         pointers = pointers[longer]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in chunks(batch, most=READ_BYTES):
-            read = Read(rows)
-            words, chosen, n = np.unique(read.words, return_index=True, return_counts=True)
-            text = read.text.tobytes()
-            spans = zip(read.begin[chosen].tolist(), read.end[chosen].tolist(), strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [read.langs.take(pa.array(read.row[chosen])), pa.array([text[a:b] for a, b in spans], pa.binary()).cast(pa.string()),
-                 pa.array(read.lang[chosen].view(np.int64)), pa.array(words.view(np.int64)), pa.array(n)],
-                ["lang", "word", "lang_hash", "hash", "n"])
-
-
 def _frequent_bits(frequent: DataFrame) -> np.ndarray:
     """One bit for each value of ``bit``, packed; a fixed size, whatever the number of rows."""
     found = (frequent.select((F.col("bit") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
@@ -132,59 +139,47 @@ def _frequent_bits(frequent: DataFrame) -> np.ndarray:
     return bits
 
 
-def count_phrases(documents: DataFrame, words: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
-    """``lang_hash, words, n``: phrases of 2 to ``longest`` word hashes that occur at least ``least`` times.
+def count_phrases(documents: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
+    """``lang, phrase, n``: words and phrases of up to ``longest`` words that occur at least ``least`` times.
 
-    ``words`` are the hashes of all words that occur so often.
+    The empty phrase has the number of all words.
     """
-    context = documents.sparkSession.sparkContext
-    rows = documents.select("lang", "text")
-    bit = F.shiftrightunsigned("hash", 64 - BITS).alias("bit")
-    common = context.broadcast(_frequent_bits(words.select(bit)))
+    context, rows = documents.sparkSession.sparkContext, documents.select("lang", "text")
+    known: list[Broadcast] = []
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, most=READ_BYTES):
-                read = Read(part)
-                known = _has(common.value, read.words)
-                bits, n = np.unique(_bit(_pairs(read.words)[(known[:-1] & known[1:]) & read.joined[:-1]]), return_counts=True)
+            for part in chunks(batch):
+                reach, hashes = Read(part).follow([x.value for x in known])
+                bits, n = np.unique(_bit(hashes[reach > len(known)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array(n)], ["bit", "n"])
 
-    leading = rows.mapInArrow(pairs, "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    frequent = context.broadcast(_frequent_bits(leading))
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, most=READ_BYTES):
+            for part in chunks(batch):
                 read = Read(part)
-                reach = np.zeros(len(read.words) + 1, dtype=np.int8)
-                goes_on = read.joined
-                goes_on[:-1] &= _has(frequent.value, _pairs(read.words))
-                for _ in range(longest - 1):
-                    reach[:-1] = np.where(goes_on, reach[1:] + 1, 0)
-                reach[reach > 0] += 1
-                for depth, at, n in equal_partitions(read.words, reach[:-1], longest):
-                    if depth > 1:
-                        columns = [read.words[at + k].view(np.int64) if k < depth else np.zeros(len(at), dtype=np.int64)
-                                   for k in range(longest)]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(x) for x in (read.lang[at].view(np.int64), np.full(len(at), depth), *columns, n)],
-                            ["lang_hash", "depth", *names, "n"])
-
-    names = [f"w{k}" for k in range(longest)]
-    keys = ["lang_hash", "depth", *names]
-    counted = (rows.mapInArrow(suffixes, ", ".join(f"{c} long" for c in [*keys, "n"]))
-               .groupBy(keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    return counted.select("lang_hash", F.slice(F.array(*names), F.lit(1), F.col("depth").cast("int")).alias("words"), "n")
+                words = pa.array(np.bincount(read.row, minlength=part.num_rows))
+                yield pa.RecordBatch.from_arrays([read.langs, pa.array([""] * part.num_rows), words], names)
+                reach, _ = read.follow([x.value for x in known])
+                for length, at, n in equal_partitions(read.words, reach, longest):
+                    yield pa.RecordBatch.from_arrays([read.langs.take(pa.array(read.row[at])), read.spell(at, length), pa.array(n)], names)
+
+    names = ["lang", "phrase", "n"]
+    enough = F.col("n") >= least
+    for _ in range(longest - 1):
+        frequent = rows.mapInArrow(learn, "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n")).where(enough)
+        known.append(context.broadcast(_frequent_bits(frequent)))
+    return (rows.mapInArrow(count, "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(enough))
 
 
 def _uncovered(phrases: DataFrame, percent: int) -> DataFrame:
     """Phrases that don't lie in a longer one with at least ``percent`` of their occurrences."""
     inside = (phrases.where("size(words) > 2")
-              .select("n", F.explode(F.expr("""flatten(transform(sequence(2, size(words) - 1), k ->
-                          transform(sequence(1, size(words) - k + 1), i -> slice(words, i, k))))""")).alias("words"))
-              .groupBy("words").agg(F.max("n").alias("longer")))
-    return (phrases.join(inside, "words", "left")
+              .select("lang", "n", F.explode(F.expr("""flatten(transform(sequence(2, size(words) - 1), k ->
+                          transform(sequence(1, size(words) - k + 1), i -> array_join(slice(words, i, k), ' '))))""")).alias("phrase"))
+              .groupBy("lang", "phrase").agg(F.max("n").alias("longer")))
+    return (phrases.join(inside, ["lang", "phrase"], "left")
             .where(f"longer is null or 100 * longer < {percent} * n").drop("longer"))
 
 
@@ -192,21 +187,11 @@ def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``l, r, score`` of each phrase's lowest-scoring cut; the earliest of equal ones."""
     cuts = phrases.withColumn("k", F.explode(F.expr("sequence(1, size(words) - 1)")))
     for side, part in (("l", "slice(words, 1, k)"), ("r", "slice(words, k + 1, size(words))")):
-        cuts = cuts.withColumn("part", F.expr(part)).join(
-            counts.select(F.col("words").alias("part"), F.col("n").alias(side)), "part").drop("part")
+        cuts = cuts.withColumn("part", F.expr(f"array_join({part}, ' ')")).join(
+            counts.select("lang", F.col("phrase").alias("part"), F.col("n").alias(side)), ["lang", "part"]).drop("part")
     score = F.expr("cast(n as decimal(20, 0)) * 2000000 div (l + r)")
-    return (cuts.groupBy("lang_hash", "words", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-            .select("lang_hash", "words", "n", "cut.l", "cut.r", "cut.score"))
-
-
-def _best(scored: DataFrame, first: int) -> DataFrame:
-    """Each language's first ``first`` phrases by score and count, with all that tie with the last; first within parts, then overall."""
-    order = [F.desc("score"), F.desc("n")]
-    part = F.pmod(F.xxhash64("words"), F.lit(SALTS))
-    for keys in (["lang_hash", part], ["lang_hash"]):
-        scored = (scored.withColumn("place", F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
-                  .where(F.col("place") <= first).drop("place"))
-    return scored
+    return (cuts.groupBy("lang", "phrase", F.col("n").alias("a")).agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+            .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
 
 
 def collocations(documents: DataFrame, least: int = LEAST, covered_percent: int = COVERED_PERCENT,
@@ -218,23 +203,17 @@ def collocations(documents: DataFrame, least: int = LEAST, covered_percent: int
     are left out, and so are those that mostly occur inside a longer one. Ties are ordered by count, then by the phrase's bytes.
     An empty table gives no rows.
     """
-    spark = documents.sparkSession
-    folder = new_scratch_folder(spark, "phrases")
-    (documents.select("lang", "text").mapInArrow(_count_words, "lang string, word string, lang_hash long, hash long, n long")
-     .groupBy("lang", "word", "lang_hash", "hash").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words"))
-    words = spark.read.parquet(f"{folder}/words")
-    frequent = words.where(F.col("n") >= least)
-    count_phrases(documents, frequent.select("hash"), least, longest).write.parquet(f"{folder}/phrases")
-    phrases = spark.read.parquet(f"{folder}/phrases")
-    counts = phrases.select("words", "n").unionByName(frequent.select(F.array("hash").alias("words"), "n"))
-    best = _best(_scored(_uncovered(phrases, covered_percent), counts), first)
-    spelt = (best.select("*", F.posexplode("words").alias("at", "hash")).join(frequent.select("hash", "lang", "word"), "hash")
-             .groupBy("lang", "words", F.col("n").alias("a"), "l", "r", "score")
-             .agg(F.expr("array_join(transform(sort_array(collect_list(struct(at, word))), x -> x.word), ' ')").alias("phrase")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    return (spelt.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= first)
-            .join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    path = new_scratch_folder(documents.sparkSession, "phrases")
+    count_phrases(documents, least, longest).write.parquet(path)
+    counts = documents.sparkSession.read.parquet(path)
+    phrases = counts.withColumn("words", F.split("phrase", " ")).where("size(words) > 1")
+    best = _scored(_uncovered(phrases, covered_percent), counts)
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    for keys in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(SALTS))], ["lang"]):  # the best of each part, then of all
+        best = (best.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+                .where(F.col("rank") <= first))
+    return (best.join(counts.where("phrase = ''").select("lang", "n"), "lang")
+            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
 def run_collocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,8 @@ FIRST = 2000
 UNKNOWN = "und"
 
 BITS = 27
+PART_BITS = 1 << 15
+HELD = 4_000_000
 SALTS = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -129,13 +131,39 @@ def equal_partitions(words: np.ndarray, reach: np.ndarray, deepest: int = LONGES
         pointers = pointers[longer]
 
 
-def _frequent_bits(frequent: DataFrame) -> np.ndarray:
-    """One bit for each value of ``bit``, packed; a fixed size, whatever the number of rows."""
-    found = (frequent.select((F.col("bit") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
-    bits = np.zeros(1 << BITS - 3, dtype=np.uint8)
-    for part, packed in found.toLocalIterator():
-        bits[(part - 1) * 4096:part * 4096] = np.frombuffer(packed, dtype=np.uint8)
+def _bit_counts(bits: list[np.ndarray]) -> pa.RecordBatch:
+    """How often each bit occurs: a row for each part of the bits, with the places in it and their counts."""
+    places, n = np.unique(np.concatenate(bits), return_counts=True)
+    parts = places // PART_BITS
+    begin = np.flatnonzero(np.diff(parts, prepend=-1))
+    edges = np.append(begin, len(parts)).astype(np.int32)
+    packed = [pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(edges * values.itemsize), pa.py_buffer(values)])
+              for values in ((places % PART_BITS).astype("<u2"), n.astype("<u4"))]
+    return pa.RecordBatch.from_arrays([pa.array(parts[begin]), *packed], ["part", "places", "n"])
+
+
+def _frequent_bits(counts: DataFrame, least: int) -> np.ndarray:
+    """One bit for each that occurs at least ``least`` times, packed; a fixed size, whatever the number of rows."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = None, np.zeros(PART_BITS, dtype=np.int64)
+
+        def found() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{"part": part, "bits": np.packbits(total >= least, bitorder="little").tobytes()}])
+
+        for batch in batches:
+            for key, places, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if key != part:
+                    if part is not None:
+                        yield found()
+                    part, total[:] = key, 0
+                total[np.frombuffer(places, dtype="<u2")] += np.frombuffer(n, dtype="<u4")
+        if part is not None:
+            yield found()
+
+    summed = counts.repartition("part").sortWithinPartitions("part").mapInArrow(add, "part long, bits binary")
+    bits = np.zeros((1 << BITS) // 8, dtype=np.uint8)
+    for part, packed in summed.collect():  # at most 4096 rows of 4 KB
+        bits[part * PART_BITS // 8:(part + 1) * PART_BITS // 8] = np.frombuffer(packed, dtype=np.uint8)
     return bits
 
 
@@ -148,11 +176,16 @@ def count_phrases(documents: DataFrame, least: int = LEAST, longest: int = LONGE
     known: list[Broadcast] = []
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = []
         for batch in batches:
             for part in chunks(batch):
                 reach, hashes = Read(part).follow([x.value for x in known])
-                bits, n = np.unique(_bit(hashes[reach > len(known)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array(n)], ["bit", "n"])
+                bits.append(_bit(hashes[reach > len(known)]))
+                if sum(map(len, bits)) > HELD:
+                    yield _bit_counts(bits)
+                    bits = []
+        if bits:
+            yield _bit_counts(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,12 +198,10 @@ def count_phrases(documents: DataFrame, least: int = LEAST, longest: int = LONGE
                     yield pa.RecordBatch.from_arrays([read.langs.take(pa.array(read.row[at])), read.spell(at, length), pa.array(n)], names)
 
     names = ["lang", "phrase", "n"]
-    enough = F.col("n") >= least
     for _ in range(longest - 1):
-        frequent = rows.mapInArrow(learn, "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n")).where(enough)
-        known.append(context.broadcast(_frequent_bits(frequent)))
+        known.append(context.broadcast(_frequent_bits(rows.mapInArrow(learn, "part long, places binary, n binary"), least)))
     return (rows.mapInArrow(count, "lang string, phrase string, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(enough))
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
 def _uncovered(phrases: DataFrame, percent: int) -> DataFrame:

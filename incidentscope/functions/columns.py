@@ -154,19 +154,27 @@ def mercator_cells_per_side(zoom: int | Column, cell_px: int) -> Column:
     return F.lit(TILE_PX * math.pow(2, zoom) / cell_px)
 
 
+def mercator_x(lon: Column | str) -> Column:
+    """Position of a longitude on the Web-Mercator map, from 0 at its left edge to 1."""
+    return (_col(lon) + F.lit(180.0)) / F.lit(360.0)
+
+
+def mercator_y(lat: Column | str) -> Column:
+    """Position of a latitude (clamped to the map) on the Web-Mercator map, from 0 at its top to 1."""
+    clamped = F.greatest(F.lit(-MERCATOR_MAX_LAT), F.least(F.lit(MERCATOR_MAX_LAT), _col(lat)))
+    phi = F.radians(clamped)
+    merc = F.log(F.tan(phi) + F.lit(1.0) / F.cos(phi))
+    return (F.lit(1.0) - merc / F.lit(math.pi)) / F.lit(2.0)
+
+
 def mercator_cell_x(lon: Column | str, zoom: int | Column, cell_px: int) -> Column:
     """Column index of the Web-Mercator screen cell holding a longitude."""
-    k = mercator_cells_per_side(zoom, cell_px)
-    return F.floor((_col(lon) + F.lit(180.0)) / F.lit(360.0) * k).cast("bigint")
+    return F.floor(mercator_x(lon) * mercator_cells_per_side(zoom, cell_px)).cast("bigint")
 
 
 def mercator_cell_y(lat: Column | str, zoom: int | Column, cell_px: int) -> Column:
     """Row index of the Web-Mercator screen cell holding a latitude (clamped to the map)."""
-    k = mercator_cells_per_side(zoom, cell_px)
-    clamped = F.greatest(F.lit(-MERCATOR_MAX_LAT), F.least(F.lit(MERCATOR_MAX_LAT), _col(lat)))
-    phi = F.radians(clamped)
-    merc = F.log(F.tan(phi) + F.lit(1.0) / F.cos(phi))
-    return F.floor((F.lit(1.0) - merc / F.lit(math.pi)) / F.lit(2.0) * k).cast("bigint")
+    return F.floor(mercator_y(lat) * mercator_cells_per_side(zoom, cell_px)).cast("bigint")
 
 
 def arrived_late(day: Column, submitted_at: Column | str, lag_days: int) -> Column:

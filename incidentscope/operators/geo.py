@@ -23,9 +23,6 @@ from incidentscope.functions.columns import (
 CLUSTER_CELL_PX = 80
 DENSITY_CELL_PX = 8
 MAP_ZOOM = 4
-# Zoom levels an interactive web map offers.
-MIN_ZOOM = 0
-MAX_ZOOM = 18
 # Centroids are rounded to 1e-10 degrees (about 0.01 mm), so that they do not
 # depend on the order in which a cell's points were added up.
 CENTROID_DECIMALS = 10
@@ -184,27 +181,3 @@ def density_grid(points: DataFrame, weight: str = "n", zoom: int = MAP_ZOOM,
             .groupBy("cell_x", "cell_y")
             .agg(F.sum(weight).cast("bigint").alias("weight"),
                  F.count(F.lit(1)).alias("points")))
-
-
-def cluster_hierarchy(points: DataFrame, min_zoom: int = MIN_ZOOM, max_zoom: int = MAX_ZOOM,
-                      cell_px: int = CLUSTER_CELL_PX) -> DataFrame:
-    """Marker clusters at every zoom level, each linked to its parent one level out.
-
-    Cells double in number along each axis from one zoom level to the next, so
-    the cell of a point at zoom ``z`` is its cell at ``z + 1`` halved: the
-    clusters at a level are exactly the merges of their children one level
-    in. Every point is expanded over the zoom levels and all levels are
-    aggregated in one pass.
-    """
-    zoom = F.col("zoom")
-    levels = points.select("lat", "lon",
-                           F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))).alias("zoom"))
-    cells = levels.withColumns({"cell_x": mercator_cell_x("lon", zoom, cell_px),
-                                "cell_y": mercator_cell_y("lat", zoom, cell_px)})
-    clusters = (cells.groupBy("zoom", "cell_x", "cell_y")
-                .agg(F.count(F.lit(1)).alias("points"), _centroid("lat"), _centroid("lon")))
-    has_parent = zoom > F.lit(min_zoom)
-    return clusters.select(
-        "zoom", "cell_x", "cell_y", "points", "lat", "lon",
-        F.when(has_parent, F.floor(F.col("cell_x") / 2).cast("bigint")).alias("parent_x"),
-        F.when(has_parent, F.floor(F.col("cell_y") / 2).cast("bigint")).alias("parent_y"))

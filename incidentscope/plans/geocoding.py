@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentscope.operators.geo import (
-    cluster_hierarchy,
     cluster_points,
     coordinates_by_place,
     density_grid,
@@ -24,6 +23,7 @@ from incidentscope.operators.geo import (
     resolve_from_replies,
     unlocated_places,
 )
+from incidentscope.operators.markers import marker_tree
 from incidentscope.plans import city
 from incidentscope.session import materialize
 from incidentscope.sources.delimited import write_report
@@ -117,4 +117,4 @@ def run_density_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_marker_cluster_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Marker clusters of the rate map at every zoom level, linked to their parents."""
-    return cluster_hierarchy(city.run_rate_map_points(spark, folder))
+    return marker_tree(city.run_rate_map_points(spark, folder))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from incidentscope.plans import audits, city, counts, geocoding, jobs
 from incidentscope.session import new_scratch_folder
@@ -61,5 +60,5 @@ def enriched_incidents(spark: SparkSession, folder: str, out: str | None = None)
     """The decoded incident table, written as Parquet by reporting year for later reports."""
     path = out or new_scratch_folder(spark, "enriched")
     jobs.write_enriched(spark, folder, path)
-    columns = jobs.run_enrich_incidents(spark, folder).columns
-    return spark.read.parquet(path).withColumn("yr", F.col("yr").cast("int")).select(*columns)
+    schema = jobs.run_enrich_incidents(spark, folder).schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentscope.functions.columns import month_abbrev, population_value, report_year
-from incidentscope.sources.delimited import read_incident_files
+from incidentscope.sources.delimited import RAW_INCIDENT_SCHEMA, read_incident_files
 
 # Columns of the typed incident table, in order.
 TYPED_COLUMNS = [
@@ -55,8 +55,9 @@ def write_typed(df: DataFrame, out: str, overwrite: bool = False) -> None:
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
-    """The typed incident table in its column order; ``yr`` is a number even where all years are null."""
-    return spark.read.parquet(path).withColumn("yr", F.col("yr").cast("int")).select(*TYPED_COLUMNS)
+    """The typed incident table in its column order, also one without rows."""
+    schema = type_incidents(spark.createDataFrame([], RAW_INCIDENT_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(path).select(*TYPED_COLUMNS)
 
 
 def ingest_incident_files(spark: SparkSession, source: str, out: str,

@@ -16,8 +16,9 @@ from incidentscope.operators.lookups import CodeTables, load_code_tables
 from incidentscope.operators.quality import LATE_AFTER_DAYS, late_rows
 from incidentscope.plans.counts import FLAGSHIP_AFTER_YEAR, monthly_bias_counts
 from incidentscope.session import new_scratch_folder
-from incidentscope.sources.ingest import TYPED_COLUMNS, type_incidents
-from incidentscope.streaming.publish import read_latest_snapshot, write_snapshot
+from incidentscope.sources.ingest import read_typed, type_incidents
+from incidentscope.streaming.corrections import COUNT_CHANGES, bias_count_changes
+from incidentscope.streaming.publish import latest_snapshot, read_latest_snapshot, write_snapshot
 from incidentscope.streaming.sources import await_completion, incident_table_stream
 
 # How long after a month ends its counts stay open for late rows.
@@ -126,6 +127,23 @@ def start_late_row_capture(stream: DataFrame, out: str, checkpoint: str,
             .option("path", out).start())
 
 
+def start_corrected_bias_counts(stream: DataFrame, codes: CodeTables, out: str, checkpoint: str,
+                                available_now: bool = False) -> StreamingQuery:
+    """Keep monthly bias counts that each report enters once, in its latest version, and publish them after each batch.
+
+    A batch's changes are added to the table that the batch before published, so the work grows with the batch.
+    One that is run again starts from the same table and replaces its own.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = latest_snapshot(spark, out, before=batch_id)
+        changes = batch if before is None else batch.unionByName(spark.read.schema(COUNT_CHANGES).parquet(before))
+        counts = changes.groupBy("yr", "month", "bias").agg(F.sum("reports").alias("reports"), F.sum("n").alias("n"))
+        write_snapshot(counts.where("reports > 0"), out, batch_id)
+
+    return _writer(bias_count_changes(stream, codes), checkpoint, available_now, "update").foreachBatch(publish).start()
+
+
 # ---- runs over a folder of tables -------------------------------------------------------
 
 def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -138,7 +156,7 @@ def run_incremental_incident_ingest(spark: SparkSession, folder: str) -> DataFra
     out, checkpoint = _folders(spark, "ingest-stream")
     await_completion(start_incremental_ingest(incident_table_stream(spark, folder), out,
                                               checkpoint, available_now=True))
-    return spark.read.parquet(out).select(*TYPED_COLUMNS)
+    return read_typed(spark, out)
 
 
 def run_streaming_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +176,14 @@ def run_streaming_monthly_bias_counts(spark: SparkSession, folder: str) -> DataF
     return read_latest_snapshot(spark, out, "yr int, month string, bias string, n bigint")
 
 
+def run_streaming_corrected_bias_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the incident table through the self-correcting bias counts; return the latest table."""
+    out, checkpoint = _folders(spark, "corrected-stream")
+    codes = load_code_tables(spark, folder, names=("bias",))
+    await_completion(start_corrected_bias_counts(incident_table_stream(spark, folder), codes, out, checkpoint, available_now=True))
+    return read_latest_snapshot(spark, out, COUNT_CHANGES).select("yr", "month", "bias", "n")
+
+
 def run_streaming_offence_counts_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the incident table through the watermarked monthly offence counts."""
     out, checkpoint = _folders(spark, "watermark-stream")

@@ -23,8 +23,8 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest committed snapshot under ``root``, if any."""
+def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Folder of the newest committed snapshot under ``root``, if any; with ``before``, of those from earlier batches."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,6 +36,8 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
         if name.startswith(SNAPSHOT_PREFIX) and fs.exists(
                 jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             done.append(name)
+    if before is not None:
+        done = [name for name in done if int(name.removeprefix(SNAPSHOT_PREFIX)) < before]
     return os.path.join(root, max(done)) if done else None
 
 

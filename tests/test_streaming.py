@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,8 +15,10 @@ from incidentscope.plans.counts import monthly_bias_counts
 from incidentscope.operators.enrich import enrich_incidents
 from incidentscope.sources.ingest import type_incidents
 from incidentscope.sources.tables import incident_reports
+from incidentscope.streaming.corrections import COUNT_CHANGES
 from incidentscope.streaming.jobs import (
     read_offence_counts,
+    start_corrected_bias_counts,
     start_incremental_ingest,
     start_late_row_capture,
     start_monthly_bias_counts,
@@ -76,6 +79,21 @@ def test_running_bias_counts_survive_restarts(spark, odd, scratch):
     assert as_multiset(got.collect()) == as_multiset(want.select(*got.columns).collect())
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_corrected_counts_do_not_depend_on_the_order_of_arrival(spark, odd, scratch, newest_first):
+    out, landing, checkpoint = (os.path.join(scratch, name) for name in ("bias", "landing", "checkpoint"))
+    codes, table = load_code_tables(spark, odd, names=("bias",)), incident_reports(spark, odd)
+    list(_arrive_in_parts(spark, table, os.path.join(scratch, "all"), 3))
+    for part in sorted(os.listdir(os.path.join(scratch, "all")), reverse=newest_first):
+        spark.read.parquet(os.path.join(scratch, "all", part)).repartition(2).write.parquet(os.path.join(landing, part))
+        stream = submission_stream(spark, landing + "/*", table.schema, "parquet", max_files_per_trigger=1)
+        await_completion(start_corrected_bias_counts(stream, codes, out, checkpoint, available_now=True))
+    got = read_latest_snapshot(spark, out, COUNT_CHANGES).select("yr", "month", "bias", "n")
+    latest = enrich_incidents(latest_per_report(table), codes, ["bias"])
+    want = latest.groupBy("yr", "month", "bias").agg(F.count("offence_code").alias("n"))
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
 def test_late_rows_are_captured_once(spark, odd, scratch):
     out = os.path.join(scratch, "late")
     table = _run_in_restarts(spark, odd, scratch,

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 from itertools import chain
@@ -41,6 +42,8 @@ KNOWN_PIECES = 500_000
 #: How the vocabulary splits text before merging bytes, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: White space too long for the split pattern, which runs out of stack at about a million characters. It is one piece.
+_LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
 _VISIBLE = np.zeros(256, dtype=bool)
 _VISIBLE[0x21:0x7F] = True
@@ -68,16 +71,25 @@ class Encoder:
     """Ids of many texts at once; distinct pieces are remembered from chunk to chunk."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks,
-                                          special_tokens={END_OF_TEXT: len(ranks)})
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.unsplit = tiktoken.Encoding("byte_bpe_unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.end_of_text = len(ranks)
         self.known: dict[int, list[int]] = {}
         self.ends_sentence = np.zeros(len(ranks) + 1, dtype=bool)
         self.ends_sentence[[i for token, i in ranks.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
 
     def _ids(self, piece: str) -> list[int]:
-        if END_OF_TEXT in piece:
-            return self.encoding.encode(piece, allowed_special="all")
-        return self.encoding.encode_ordinary(piece)
+        ids: list[int] = []
+        for i, part in enumerate(piece.split(END_OF_TEXT)):
+            if i:
+                ids.append(self.end_of_text)
+            at = 0
+            for gap in _LONG_GAP.finditer(part):
+                stop = gap.end() - (gap.end() < len(part))  # the last white space before a word goes with it
+                ids += self.encoding.encode_ordinary(part[at:gap.start()]) + self.unsplit.encode_ordinary(part[gap.start():stop])
+                at = stop
+            ids += self.encoding.encode_ordinary(part[at:])
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, a separator after each text, and where each text's begin."""

@@ -26,8 +26,8 @@ from incidentscope.sources.tables import read_table
 
 #: Training documents of each label at most.
 SAMPLE = 2000
-#: Lines of a document used in training at most; scoring uses all.
-SAMPLE_LINES = 200
+#: Documents with more lines than this are left out of the sample, which the driver holds; all others are used whole.
+SAMPLE_LINES = 20_000
 THRESHOLD = 0.3
 
 _OWN = 11
@@ -133,11 +133,11 @@ def _line_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch):
             x, length, first = line_features(rows["text"])
-            kept = [x[a:min(b, a + SAMPLE_LINES)] for a, b in zip(first[:-1], first[1:], strict=True)]
-            sizes = [length[a:min(b, a + SAMPLE_LINES)] for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"].cast(pa.int64()), rows["label"].cast(pa.int32()), pa.array([k.tobytes() for k in kept]),
-                 pa.array([k.tobytes() for k in sizes])], ["doc_id", "label", "features", "lengths"])
+            spans = list(zip(first[:-1], first[1:], strict=True))
+            table = pa.RecordBatch.from_arrays(
+                [rows["doc_id"].cast(pa.int64()), rows["label"].cast(pa.int32()), pa.array([x[a:b].tobytes() for a, b in spans]),
+                 pa.array([length[a:b].tobytes() for a, b in spans])], ["doc_id", "label", "features", "lengths"])
+            yield table.filter(pa.array(np.diff(first) <= SAMPLE_LINES))
 
 
 def train(documents: DataFrame, labels: DataFrame) -> Model:

@@ -43,7 +43,8 @@ KNOWN_PIECES = 500_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 #: White space too long for the split pattern, which runs out of stack at about a million characters. It is one piece.
-_LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+LONG_GAP = 1000
+_LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{%d,}" % LONG_GAP)
 
 _VISIBLE = np.zeros(256, dtype=bool)
 _VISIBLE[0x21:0x7F] = True
@@ -79,6 +80,8 @@ class Encoder:
         self.ends_sentence[[i for token, i in ranks.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
 
     def _ids(self, piece: str) -> list[int]:
+        if len(piece) < LONG_GAP and END_OF_TEXT not in piece:
+            return self.encoding.encode_ordinary(piece)
         ids: list[int] = []
         for i, part in enumerate(piece.split(END_OF_TEXT)):
             if i:

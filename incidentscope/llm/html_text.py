@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,7 +27,11 @@ from pyspark.sql import types as T
 
 from incidentscope.sources.tables import read_table
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
+_OTHER = r"|<!--.*?(?:-->|$)|<[!?][^>]*>|[^<]+|<"
+#: Tags, comments, declarations and text. As in browsers, a quote holds a tag open only after an equals sign.
+_TOKEN = re.compile(r"""<(/?)([A-Za-z][A-Za-z0-9:-]*)((?>[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+)>""" + _OTHER, re.S)
+#: The same without regard to quotes, for the rest of a page whose quotes never close a tag.
+_PLAIN_TOKEN = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9:-]*)([^>]*)>" + _OTHER, re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements whose content isn't text.
@@ -47,6 +51,8 @@ _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset fo
 #: Evidence for content (positive) or boilerplate of the elements around a block.
 _ELEMENT = {"article": 4.0, "main": 3.0, "nav": -8.0, "footer": -8.0, "aside": -8.0, "header": -6.0, "form": -8.0,
             "button": -8.0, "menu": -8.0, "dialog": -8.0, "head": -9.0, "address": -2.0}
+#: Names that tell what an element has or belongs to, such as has-sidebar or category-social, not what it is.
+_TRAITS = re.compile(r"(?:^|(?<=\s))(?:has|with|without|no|is|category|cat|tag|topic|format|layout)-\S+", re.I)
 #: Words in class, id and role attributes, with their evidence.
 _NAMED = (
     (re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
@@ -58,36 +64,50 @@ _NAMED = (
 
 
 class Block(NamedTuple):
-    """A block of text: its words' characters, those inside links, the evidence around it, and its ancestors."""
+    """A block of text: its words, the characters inside links, the evidence around it, and its element's number."""
 
     text: str
     linked: int
     around: float
-    path: tuple[int, ...]
+    element: int
 
 
-def text_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order."""
+def text_blocks(page: str) -> tuple[list[Block], list[int]]:
+    """The blocks of a page in order, and the parent of each element that can hold them (the page itself is 0)."""
     blocks: list[Block] = []
+    parents = [0]
+    # Open elements. Inline ones come last, as a new block ends them, and carry the number of the element they are in.
     stack: list[tuple[str, int, float]] = [("", 0, 0.0)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
-    linked = links = nodes = 0
+    linked = links = 0
     raw = ""
 
     def close() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, stack[-1][2], tuple(x[1] for x in stack if x[0] not in _INLINE)))
+            blocks.append(Block(text, linked, stack[-1][2], stack[-1][1]))
         parts, linked = [], 0
 
-    at, end = 0, len(page)
+    def leave() -> None:
+        opened[stack.pop()[0]] -= 1
+
+    at, end, last = 0, len(page), page.rfind(">")
+    tokens = _TOKEN
     while at < end:
         if raw:
             found = re.compile(rf"</{raw}\b[^>]*>?", re.I).search(page, at)
             at, raw = found.end() if found else end, ""
             continue
-        token = _TOKEN.match(page, at)
+        if at > last:
+            parts.append(page[at:].partition("<!--")[0])
+            linked += len(parts[-1]) if links else 0
+            break
+        token = tokens.match(page, at)
+        if token[0] == "<" and page[at + 1:at + 2].isalpha():
+            tokens = _PLAIN_TOKEN
+            token = tokens.match(page, at)
         at = token.end()
         name = token[2]
         if name is None:
@@ -101,29 +121,34 @@ def text_blocks(page: str) -> list[Block]:
                 close()
             if name == "a":
                 links = 0
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if depth and not (name in _INLINE and any(x[0] not in _INLINE for x in stack[depth + 1:])):
-                del stack[depth:]
+            if opened[name]:
+                while stack[-1][0] != name:
+                    leave()
+                leave()
             continue
         if name not in _INLINE:
             close()
             while stack[-1][0] in _INLINE:
-                stack.pop()
+                leave()
             links = 0
             if stack[-1][0] == "p" and name in _ENDS_PARAGRAPH or stack[-1][0] in _SIBLINGS.get(name, ()):
-                stack.pop()
+                leave()
         if name in _RAW:
             raw = name if not token[3].endswith("/") else ""
         elif name not in _VOID:
             links = links or name == "a"
-            nodes += 1
+            element = stack[-1][1]
+            if name not in _INLINE:
+                parents.append(element)
+                element = len(parents) - 1
             evidence = _ELEMENT.get(name, 0.0)
             if "=" in token[3] and name not in ("html", "body"):
-                names = " ".join(filter(None, (y for x in _NAMES.findall(token[3]) for y in x)))
+                names = _TRAITS.sub("", " ".join(filter(None, (y for x in _NAMES.findall(token[3]) for y in x))))
                 evidence += sum(weight for pattern, weight in _NAMED if pattern.search(names)) if names else 0
-            stack.append((name, nodes, stack[-1][2] + evidence))
+            stack.append((name, element, stack[-1][2] + evidence))
+            opened[name] += 1
     close()
-    return blocks
+    return blocks, parents
 
 
 def label_costs(block: Block) -> tuple[float, float]:
@@ -134,16 +159,20 @@ def label_costs(block: Block) -> tuple[float, float]:
     return max(score, 0.0), max(-score, 0.0)
 
 
-def smoothness(blocks: list[Block]) -> list[tuple[int, int, float]]:
+def smoothness(blocks: list[Block], parents: list[int]) -> list[tuple[int, int, float]]:
     """Edges between neighbours in the page and between blocks of one parent element."""
     edges, last = [], {}
     for i, block in enumerate(blocks):
-        parent = block.path[-2] if len(block.path) > 1 else 0
+        parent = parents[block.element]
         if i:
-            before = blocks[i - 1].path
-            shared = next((k for k, (a, b) in enumerate(zip(before, block.path, strict=False)) if a != b),
-                          min(len(before), len(block.path)))
-            edges.append((i - 1, i, 1.0 / (1 + max(len(before), len(block.path)) - shared)))
+            # Elements are numbered in page order, so the later of two can't hold the earlier one.
+            a, b, up, down = blocks[i - 1].element, block.element, 0, 0
+            while a != b:
+                if a > b:
+                    a, up = parents[a], up + 1
+                else:
+                    b, down = parents[b], down + 1
+            edges.append((i - 1, i, 1.0 / (1 + max(up, down))))
         if parent in last and last[parent] != i - 1:
             edges.append((last[parent], i, 0.5))
         last[parent] = i
@@ -217,10 +246,10 @@ def minimum_cut(gain: list[tuple[float, float]], edges: list[tuple[int, int, flo
 
 def main_text(page: str | None) -> str:
     """The content blocks of a page, joined by line breaks."""
-    blocks = text_blocks(page or "")
+    blocks, parents = text_blocks(page or "")
     if not blocks:
         return ""
-    kept = minimum_cut([label_costs(b) for b in blocks], smoothness(blocks))
+    kept = minimum_cut([label_costs(b) for b in blocks], smoothness(blocks, parents))
     return "\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
 

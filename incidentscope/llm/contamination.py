@@ -25,10 +25,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentscope.llm.text import ALPHANUMERIC, chunks, split_words
+from incidentscope.session import materialize
 from incidentscope.sources.tables import read_table
 
 WINDOW = 10
@@ -150,25 +152,28 @@ def _searcher(build: Callable[[], list[Patterns]]) -> Callable[[Iterator[pa.Reco
     return run
 
 
+def _parts(benchmark: DataFrame, part_chars: int) -> Iterator[Broadcast]:
+    """The items' texts and ids, sent to the executors one part of about ``part_chars`` characters after the other."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
+    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(1, -(-total // part_chars))
+    for part in range(parts):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().toArrow()
+        yield items.sparkSession.sparkContext.broadcast((chosen["text"].combine_chunks(), chosen["item_id"].to_pylist()))
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """One row per document: ``doc_id, n_words, hit_words, items``.
 
     ``hit_words`` are the positions of words inside an occurrence, ``items`` the ids that occur, sorted as strings.
     """
-    spark = documents.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(1, -(-total // part_chars))
+    sent_parts = list(_parts(benchmark, part_chars))
     texts = documents.select("doc_id", "text")
     schema = "doc_id long, n_words long, hit_words array<int>, items array<string>"
-    if parts > 1:
+    if len(sent_parts) > 1:
         texts, schema = texts.withColumn("key", F.sha2("text", 256)), schema.replace("n_words", "key string, n_words")
-    passes = []
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().toArrow()
-        sent = spark.sparkContext.broadcast((chosen["text"].combine_chunks(), chosen["item_id"].to_pylist()))
-        passes.append(texts.mapInArrow(_searcher(lambda sent=sent: build_patterns(*sent.value)), schema))
-    if parts == 1:
+    passes = [texts.mapInArrow(_searcher(lambda sent=sent: build_patterns(*sent.value)), schema) for sent in sent_parts]
+    if len(passes) == 1:
         return passes[0]
     later = reduce(DataFrame.unionByName, (x.where(F.size("hit_words") > 0).select("key", "hit_words", "items") for x in passes[1:]))
     later = later.groupBy("key").agg(*(F.flatten(F.collect_set(c)).alias(f"later_{c}") for c in ("hit_words", "items")))
@@ -177,10 +182,32 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, part_chars: i
         for c in ("hit_words", "items")))
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item occurs. Those without an id stay."""
-    found = find_contamination(documents, benchmark).where(F.size("hit_words") > 0).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+def _cleaner(build: Callable[[], list[Patterns]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = build()
+        for batch in batches:
+            for rows in chunks(batch):
+                words = split_words(rows["text"], ALPHANUMERIC)
+                clean = np.ones(rows.num_rows, dtype=bool)
+                for patterns in tables:
+                    place, _ = search(words.hashes, words.first, patterns)
+                    clean[np.searchsorted(words.first, place, side="right") - 1] = False
+                yield rows.filter(pa.array(clean))
+    return run
+
+
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """The documents in which no benchmark item occurs, judged row by row by their texts.
+
+    Ids play no part, so they may be missing or repeated. Texts are dropped where they are searched and never shuffled. With several
+    benchmark parts, what one part leaves is saved before the next is searched, so that no task holds two parts.
+    """
+    kept = documents
+    for number, sent in enumerate(_parts(benchmark, part_chars)):
+        if number:
+            kept = materialize(kept)
+        kept = kept.mapInArrow(_cleaner(lambda sent=sent: build_patterns(*sent.value)), documents.schema)
+    return kept
 
 
 def run_contamination(spark: SparkSession, folder: str) -> DataFrame:

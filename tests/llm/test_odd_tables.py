@@ -77,6 +77,15 @@ def test_benchmark_parts_do_not_change_the_result(spark, odd_folder):
     assert parts == whole
 
 
+def test_contaminated_texts_go_whatever_their_ids(spark):
+    rows = [(1, "the town hall is old", "a"), (1, "a clean text", "b"), (None, "near the TOWN hall", "c"), (None, None, "d"), (2, "", "e"),
+            (3, "menu menu", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    benchmark = spark.createDataFrame([("x", "town hall"), ("y", "menu menu"), ("z", None)], "item_id string, text string")
+    for size in (contamination.PART_CHARS, 10):
+        assert sorted(r.source for r in contamination.remove_contaminated(docs, benchmark, size).collect()) == ["b", "d", "e"]
+
+
 def test_all_tokens_of_odd_documents_are_packed(spark, odd_folder, no_rows):
     got = packing.run_packing(spark, odd_folder).toPandas()
     whole = got[got["start"] == 0]

@@ -17,12 +17,17 @@ from incidentscope.functions.columns import (
     build_address,
     mercator_cell_x,
     mercator_cell_y,
+    mercator_cells_per_side,
+    mercator_x,
+    mercator_y,
 )
 
 # Screen-cell sizes in pixels of the two maps, and the zoom both open at.
 CLUSTER_CELL_PX = 80
 DENSITY_CELL_PX = 8
 MAP_ZOOM = 4
+# How far a heat map's point shines, in pixels: its radius of 8 and a blur of 15.
+HEAT_REACH_PX = 23
 # Centroids are rounded to 1e-10 degrees (about 0.01 mm), so that they do not
 # depend on the order in which a cell's points were added up.
 CENTROID_DECIMALS = 10
@@ -181,3 +186,29 @@ def density_grid(points: DataFrame, weight: str = "n", zoom: int = MAP_ZOOM,
             .groupBy("cell_x", "cell_y")
             .agg(F.sum(weight).cast("bigint").alias("weight"),
                  F.count(F.lit(1)).alias("points")))
+
+
+def smoothed_grid(points: DataFrame, weight: str = "n", zoom: int = MAP_ZOOM, cell_px: int = DENSITY_CELL_PX,
+                  reach_px: int = HEAT_REACH_PX) -> DataFrame:
+    """Intensity per screen cell, with each point's weight spread over the cells around it.
+
+    A cell's share falls with the square of its centre's distance and ends at ``reach_px``, which must be longer than a cell. The shares of a
+    point add up to its weight. Points of one position are added up first. Points without weight shine nowhere.
+    """
+    side = mercator_cells_per_side(zoom, cell_px)
+    places = (points.where(F.col(weight) > 0).groupBy("lat", "lon").agg(F.sum(weight).alias("weight"))
+              .select("weight", (mercator_x("lon") * side * cell_px).alias("x"), (mercator_y("lat") * side * cell_px).alias("y")))
+
+    def cells(at: str):
+        return F.sequence(F.floor((F.col(at) - reach_px) / cell_px), F.floor((F.col(at) + reach_px) / cell_px))
+
+    def cell(x, y):
+        across, down = (x + 0.5) * cell_px - F.col("x"), (y + 0.5) * cell_px - F.col("y")
+        share = 1 - (across * across + down * down) / float(reach_px ** 2)
+        return F.struct(x.alias("cell_x"), y.alias("cell_y"), share.alias("share"))
+
+    around = F.flatten(F.transform(cells("x"), lambda x: F.transform(cells("y"), lambda y: cell(x, y))))
+    lit = places.withColumn("around", F.filter(around, lambda c: c["share"] > 0))
+    whole = F.aggregate("around", F.lit(0.0), lambda total, c: total + c["share"])
+    return (lit.select((F.col("weight") / whole).alias("unit"), F.inline("around"))
+            .groupBy("cell_x", "cell_y").agg(F.sum(F.col("unit") * F.col("share")).alias("intensity")))

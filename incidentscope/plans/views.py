@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from incidentscope.functions.columns import MONTH_NAMES, month_number_of_abbrev, month_start
 from incidentscope.operators.aggregate import keep_members, pivot_wide, sum_by, zero_fill
+from incidentscope.operators.margins import share_out_unknown
 from incidentscope.operators.rank import (
     dominant,
     flag_above_mean,
@@ -245,6 +246,11 @@ def run_bias_offender_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return bias_offender_matrix(counts.run_bias_offender_counts(spark, folder))
 
 
+def run_offender_matrix_completed(spark: SparkSession, folder: str) -> DataFrame:
+    """The bias by offender-group matrix with offences of unknown groups shared out over the known ones."""
+    return share_out_unknown(run_bias_offender_matrix(spark, folder), "bias", "offender", UNKNOWN_OFFENDER)
+
+
 def run_location_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total offences per location type, flagged against the mean, with positions."""
     return location_totals(counts.location_state_counts(decoded_incidents(spark, folder, ["location"])))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentscope.functions.columns import arrived_late, report_year, utc_day_number, valid_incident_date
@@ -12,6 +14,8 @@ from incidentscope.sources.tables import AGENCIES, incident_reports, read_table
 
 # A year's counts are first released on the first day of this month of the next year.
 RELEASE_MONTH = 7
+# Reports sent from this day (UTC) on are not yet known to the estimates of recent months.
+CUT_OFF = date(2016, 1, 1)
 
 
 def reporting_gaps(raw: DataFrame, agencies: DataFrame) -> DataFrame:
@@ -71,6 +75,41 @@ def release_revisions(raw: DataFrame, codes: CodeTables) -> DataFrame:
         F.count_if(F.expr("first and not final")).alias("moved_out")))
 
 
+def recent_month_estimates(raw: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
+    """Offences per incident month as reported before ``cut_off``, and how many to expect once late reports are in.
+
+    Older months show by how much the counts of a month grow from one month after the incidents to the next. A recent
+    month's count is raised by all the growth still ahead of it. Each report counts as first submitted.
+    """
+    first = raw.groupBy("report_id").agg(F.min_by(F.struct("offence_code", "incident_date", "submitted_at"), "submitted_at").alias("r"))
+    day, sent = valid_incident_date("incident_date"), F.date_from_unix_date(utc_day_number("submitted_at"))
+    latest = F.add_months(F.lit(cut_off), -1)
+
+    def number(when: Column) -> Column:
+        return F.year(when) * 12 + F.month(when)
+
+    months = materialize(
+        first.select("r.*").where(F.col("offence_code").isNotNull() & (day < F.lit(cut_off)) & (sent < F.lit(cut_off)))
+        .groupBy(F.trunc(day, "month").alias("month_start"), (number(latest) - number(day)).alias("age"),
+                 F.greatest(number(sent) - number(day), F.lit(0)).alias("delay")).agg(F.count("*").alias("n")))
+
+    # Growth from delay d to d + 1 compares what months older than d had by then. A month's reports count as known from their
+    # delay on, until d reaches the month's age; those with delay d + 1 are the growth.
+    def step(d: Column, known: Column, new: Column) -> Column:
+        return F.struct(d.alias("d"), known.alias("known"), new.alias("new"))
+
+    n, none = F.col("n"), F.lit(0).cast("long")
+    steps = months.select(F.inline(F.array(step(F.col("delay"), n, none), step(F.col("age"), -n, none), step(F.col("delay") - 1, none, n))))
+    # These windows span at most two rows for each month.
+    known = F.sum("known").over(Window.orderBy("d"))
+    ahead = F.sum(F.when((F.col("known") > 0) & (F.col("d") >= 0), F.ln(1 + F.col("new") / F.col("known"))).otherwise(0.0)).over(
+        Window.orderBy(F.desc("d")))
+    growth = (steps.groupBy("d").agg(F.sum("known").alias("known"), F.sum("new").alias("new"))
+              .withColumn("known", known).select(F.col("d").alias("age"), F.exp(ahead).alias("growth")))
+    return (months.groupBy("month_start", "age").agg(F.sum("n").alias("reported")).join(growth, "age")
+            .select("month_start", "reported", (F.col("reported") * F.col("growth")).alias("estimate")))
+
+
 def run_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Months in which agencies stopped reporting."""
     return reporting_gaps(incident_reports(spark, folder), read_table(spark, folder, AGENCIES))
@@ -79,3 +118,8 @@ def run_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def run_release_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How far each year's bias counts moved after their first release."""
     return release_revisions(incident_reports(spark, folder), load_code_tables(spark, folder, names=("bias",)))
+
+
+def run_recent_month_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Offences per month as known at the cut-off, with those still to be expected."""
+    return recent_month_estimates(incident_reports(spark, folder))

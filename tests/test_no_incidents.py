@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from incidentscope.plans import city, jobs, matching, report_files, views
+from incidentscope.plans import city, completeness, jobs, matching, report_files, surroundings, views
 from incidentscope.sources.delimited import write_incident_files
 from incidentscope.sources.ingest import TYPED_COLUMNS, ingest_incident_files
 from incidentscope.sources.tables import incident_reports
@@ -26,7 +26,9 @@ def empty(spark, odd, tmp_path_factory) -> str:
 @pytest.mark.parametrize("run", [
     report_files.enriched_incidents, report_files.incident_validation_report, report_files.monthly_bias_counts,
     streaming.run_incremental_incident_ingest, streaming.run_streaming_corrected_bias_counts, jobs.run_incident_dedup_upsert,
-    matching.run_double_reported_incidents, matching.run_misspelt_place_lookup, city.run_rate_map_points, views.run_offence_totals])
+    matching.run_double_reported_incidents, matching.run_misspelt_place_lookup, city.run_rate_map_points, views.run_offence_totals,
+    surroundings.run_offence_burst_scan, surroundings.run_city_peer_rates, surroundings.run_smoothed_intensity_map,
+    views.run_offender_matrix_completed, completeness.run_recent_month_estimates])
 def test_no_rows_in_no_rows_out(spark, empty, run):
     assert run(spark, empty).count() == 0
 

@@ -94,6 +94,17 @@ def test_corrected_counts_do_not_depend_on_the_order_of_arrival(spark, odd, scra
     assert as_multiset(got.collect()) == as_multiset(want.collect())
 
 
+def test_neighbouring_reports_share_their_state(spark, odd, scratch):
+    codes, table = load_code_tables(spark, odd, names=("bias",)), incident_reports(spark, odd)
+    landing, out, checkpoint = (os.path.join(scratch, name) for name in ("landing", "bias", "checkpoint"))
+    many = table.limit(1).drop("report_id").crossJoin(spark.range(5_000).withColumnRenamed("id", "report_id"))
+    many.select(*table.columns).write.parquet(landing)
+    query = start_corrected_bias_counts(submission_stream(spark, landing, table.schema), codes, out, checkpoint, available_now=True)
+    await_completion(query)
+    assert [r.reports for r in read_latest_snapshot(spark, out, COUNT_CHANGES).collect()] == [5_000]
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress) == 1
+
+
 def test_late_rows_are_captured_once(spark, odd, scratch):
     out = os.path.join(scratch, "late")
     table = _run_in_restarts(spark, odd, scratch,

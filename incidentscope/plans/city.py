@@ -77,10 +77,14 @@ def city_rates_all_years(rows: DataFrame, places: DataFrame, *, per_year: bool)
     if per_year:
         located = attach_coordinates(rate_by(rows, ["city", "state", "offence", "yr"]), places)
         return located.select(*RATE_COLUMNS, "yr").distinct()
+    return _rates_with_years(rows, places).select(*RATE_COLUMNS, F.inline("years"))
+
+
+def _rates_with_years(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Yearly rates per located city and offence, each once, with all ``years`` of the city."""
     located = _with_place_years(attach_coordinates(count_once(rows), places))
-    rates = (rate_by(located, ["city", "state", "offence", "lat", "lon", "yr", "years"])
-             .groupBy(*RATE_COLUMNS).agg(F.any_value("years").alias("years")))
-    return rates.select(*RATE_COLUMNS, F.inline("years"))
+    return (rate_by(located, ["city", "state", "offence", "lat", "lon", "yr", "years"])
+            .groupBy(*RATE_COLUMNS).agg(F.any_value("years").alias("years")))
 
 
 def city_counts_for_year(rows: DataFrame, places: DataFrame, year: int = LATEST_YEAR) -> DataFrame:
@@ -98,10 +102,14 @@ def city_counts_all_years(rows: DataFrame, places: DataFrame, *, per_year: bool)
     if per_year:
         counted = sum_by(rows, ["city", "state", "offence", "yr"])
         return attach_coordinates(counted, places).select(*COUNT_COLUMNS, "yr")
+    return _totals_with_years(rows, places).select(*COUNT_COLUMNS, F.inline("years"))
+
+
+def _totals_with_years(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """All-years count per located city and offence, with all ``years`` of the city."""
     yearly = attach_coordinates(sum_by(rows, ["city", "state", "offence", "yr"]), places)
-    totals = _with_place_years(yearly).groupBy("city", "state", "offence", "lat", "lon").agg(
+    return _with_place_years(yearly).groupBy("city", "state", "offence", "lat", "lon").agg(
         F.sum("n").alias("n"), F.any_value("years").alias("years"))
-    return totals.select(*COUNT_COLUMNS, F.inline("years"))
 
 
 def offence_choices(rates_for_year: DataFrame) -> DataFrame:
@@ -237,20 +245,21 @@ def city_report_batch(rows: DataFrame, places: DataFrame, out_dir: str,
                       year: int = LATEST_YEAR) -> dict[str, str]:
     """Write the four city reports, each as one headerless CSV file in its own folder.
 
-    The incidents are read and counted once; all four reports start from that small table.
+    The incidents are read and counted once; all four reports start from that small table. Rows that only repeat
+    a value for every year of its city are made while writing, as one task writes each file.
     Each report folder must not exist yet. Returns the folder of each report.
     """
     kept = materialize(count_once(rows))
     reports = {
-        "rates_year": city_rates_for_year(kept, places, year),
-        "rates_all": city_rates_all_years(kept, places, per_year=False),
-        "counts_year": city_counts_for_year(kept, places, year),
-        "counts_all": city_counts_all_years(kept, places, per_year=False),
+        "rates_year": (city_rates_for_year(kept, places, year), ()),
+        "rates_all": (_rates_with_years(kept, places), (*RATE_COLUMNS, F.inline("years"))),
+        "counts_year": (city_counts_for_year(kept, places, year), ()),
+        "counts_all": (_totals_with_years(kept, places), (*COUNT_COLUMNS, F.inline("years"))),
     }
     paths = {}
-    for name, df in reports.items():
+    for name, (df, columns) in reports.items():
         path = os.path.join(out_dir, name)
-        write_report(df, path)
+        write_report(df, path, columns=columns)
         paths[name] = path
     return paths
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incidentscope.sources.tables import INCIDENT_COLUMNS
@@ -96,26 +97,36 @@ def read_coordinates(spark: SparkSession, path: str) -> DataFrame:
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType | str,
                 header: bool = False) -> DataFrame:
-    """Read a written report back with its declared names and types."""
+    """Read a written report back with its declared names and types.
+
+    Many tasks share a large file. Only if a quoted value holds a line break, which leaves its first line with an odd
+    number of quotes, does one task read the whole file.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     return (spark.read.schema(schema)
             .option("header", "true" if header else "false")
-            .option("multiLine", "true")
+            .option("multiLine", "true" if broken else "false")
             .options(**_CSV_READ_OPTIONS)
             .csv(path))
 
 
 def write_report(df: DataFrame, path: str, header: bool = False,
-                 single_file: bool = True, overwrite: bool = False, order: Sequence[Column] = ()) -> None:
+                 single_file: bool = True, overwrite: bool = False, order: Sequence[Column] = (),
+                 columns: Sequence[Column | str] = ()) -> None:
     """Write a report as CSV; fails if ``path`` exists unless ``overwrite``. Each file has the rows in ``order``.
 
     ``single_file`` gathers the rows into one part file. The gathering is a
     shuffle into one partition placed after the report's own work, so the
     aggregation above it still runs in parallel; only the final, already
-    reduced rows pass through one writer task.
+    reduced rows pass through one writer task. ``columns`` are selected by the
+    writer, so rows that a generator makes there are not shuffled.
     """
     out = df.repartition(1) if single_file else df
     if order:
         out = out.sortWithinPartitions(*order)
+    if columns:
+        out = out.select(*columns)
     (out.write.mode("overwrite" if overwrite else "errorifexists")
      .option("header", "true" if header else "false")
      .options(**_CSV_WRITE_OPTIONS)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from incidentscope.plans import audits, city, geocoding, jobs
-from incidentscope.sources.delimited import write_incident_files
+from incidentscope.sources.delimited import read_report, write_incident_files, write_report
 from incidentscope.sources.ingest import ingest_incident_files, type_incidents
 from incidentscope.sources.tables import incident_reports
 from tests.oracle import as_multiset
@@ -99,3 +99,19 @@ def test_adhoc_job_writes_grouped_results_as_one_file(spark, small, scratch):
     jobs.adhoc_query_job(spark, small, rows, ["report_id", "state"], "yr = 2015")
     assert spark.read.csv(rows).count() == jobs.run_adhoc_incident_query(
         spark, small, ["report_id", "state"], "yr = 2015").count()
+
+
+def test_large_report_files_are_read_by_many_tasks(spark, scratch):
+    report = spark.range(20_000).selectExpr("concat('He said \"', id, '\", then left') as said", "id as n")
+    broken = spark.createDataFrame([("two\nlines", 1), ("a\rb", 2), ("", 3), (None, 4)], "said string, n long")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        for name, df, parts in (("plain", report, 5), ("broken", report.unionByName(broken), 1)):
+            path = os.path.join(scratch, name)
+            write_report(df, path)
+            got = read_report(spark, path, "said string, n long")
+            assert got.rdd.getNumPartitions() >= parts
+            assert as_multiset(got.collect()) == as_multiset(df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -24,13 +24,22 @@ VERSION = "submitted_at"
 UPSERT = "upsert"
 
 
-def latest_per_report(df: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
+def dealt_by_report(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Rows of few columns, dealt out by ``key`` into as many parts as ``spark.sql.shuffle.partitions`` says.
+
+    Such rows compress so well that Spark would join the parts into a few that need much memory once unpacked.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def latest_per_report(df: DataFrame, key: str = KEY, version: str = VERSION, narrow: bool = False) -> DataFrame:
     """The row with the greatest ``version`` per ``key``, all columns as stored.
 
-    ``max_by`` combines per task before the shuffle, so a report id with many
-    copies collapses early.
+    Comparing whole rows sorts them. They are dealt out by ``key`` first, so each
+    task sorts one small part, and only once. ``narrow`` tells that there are few columns.
     """
-    best = df.groupBy(key).agg(F.max_by(F.struct(*df.columns), version).alias("__row"))
+    dealt = dealt_by_report(df, key) if narrow else df.repartition(key)
+    best = dealt.groupBy(key).agg(F.max_by(F.struct(*df.columns), version).alias("__row"))
     return best.select(*[F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 

@@ -7,7 +7,9 @@ import io
 
 import pytest
 
+from incidentscope.operators.dedup import latest_per_report
 from incidentscope.plans import audits, city, counts, jobs, views
+from incidentscope.sources.tables import incident_reports
 
 
 def formatted_plan(df) -> str:
@@ -72,3 +74,14 @@ def test_reconciliation_scans_incidents_once(spark, small):
     plan = formatted_plan(views.run_count_reconciliation(spark, small))
     assert _incident_scans(plan) == 1
     assert "Expand" in plan
+
+
+def sorted_after_shuffle_only(df) -> bool:
+    """Sorting before the shuffle would hold a large piece of the table in one task's memory."""
+    tree = formatted_plan(df).split("\n\n")[0]
+    shuffle = tree.rindex("Exchange (")
+    return "Sort (" in tree[:shuffle] and "Sort" not in tree[shuffle:]
+
+
+def test_submissions_are_sorted_in_small_parts(spark, small):
+    assert sorted_after_shuffle_only(latest_per_report(incident_reports(spark, small)))

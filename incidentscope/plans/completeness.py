@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentscope.functions.columns import arrived_late, report_year, utc_day_number, valid_incident_date
+from incidentscope.operators.dedup import dealt_by_report
 from incidentscope.operators.lookups import CodeTables, decode_lookup, load_code_tables
 from incidentscope.session import materialize
 from incidentscope.sources.tables import AGENCIES, incident_reports, read_table
@@ -50,14 +51,14 @@ def release_revisions(raw: DataFrame, codes: CodeTables) -> DataFrame:
     """Each year's bias counts at their first release and now, and what moved them.
 
     Submissions fall into release periods, from one July to the next. Of each report only the last version in every
-    period matters: it is the version that all releases before its next one saw. So a report with very many
-    submissions shrinks to a few rows before anything else happens.
+    period matters: it is the version that all releases before its next one saw. Rows are dealt out by report first, so
+    all steps for a report run in one task, which sorts only a small part of them.
     """
     submitted = F.date_from_unix_date(utc_day_number("submitted_at"))
     period = F.year(submitted) - F.when(F.month(submitted) < RELEASE_MONTH, 1).otherwise(0)
     year = F.when(F.length(F.trim("master_year")) == 4, report_year("master_year"))
-    versions = (raw.select("report_id", "submitted_at", period.alias("period"), F.struct(
-                    year.alias("yr"), "bias_code", F.col("offence_code").isNotNull().alias("counts")).alias("version"))
+    versions = (dealt_by_report(raw.select("report_id", "submitted_at", period.alias("period"), F.struct(
+                    year.alias("yr"), "bias_code", F.col("offence_code").isNotNull().alias("counts")).alias("version")))
                 .groupBy("report_id", "period").agg(F.max_by("version", "submitted_at").alias("version")))
     report = Window.partitionBy("report_id")
     seen = versions.select("report_id", "period", "version.*",
@@ -81,7 +82,8 @@ def recent_month_estimates(raw: DataFrame, cut_off: date = CUT_OFF) -> DataFrame
     Older months show by how much the counts of a month grow from one month after the incidents to the next. A recent
     month's count is raised by all the growth still ahead of it. Each report counts as first submitted.
     """
-    first = raw.groupBy("report_id").agg(F.min_by(F.struct("offence_code", "incident_date", "submitted_at"), "submitted_at").alias("r"))
+    first = dealt_by_report(raw.select("report_id", "offence_code", "incident_date", "submitted_at")).groupBy("report_id").agg(
+        F.min_by(F.struct("offence_code", "incident_date", "submitted_at"), "submitted_at").alias("r"))
     day, sent = valid_incident_date("incident_date"), F.date_from_unix_date(utc_day_number("submitted_at"))
     latest = F.add_months(F.lit(cut_off), -1)
 

@@ -8,7 +8,8 @@ import io
 import pytest
 
 from incidentscope.operators.dedup import latest_per_report
-from incidentscope.plans import audits, city, counts, jobs, views
+from incidentscope.operators.lookups import load_code_tables
+from incidentscope.plans import audits, city, completeness, counts, jobs, views
 from incidentscope.sources.tables import incident_reports
 
 
@@ -85,3 +86,8 @@ def sorted_after_shuffle_only(df) -> bool:
 
 def test_submissions_are_sorted_in_small_parts(spark, small):
     assert sorted_after_shuffle_only(latest_per_report(incident_reports(spark, small)))
+
+
+def test_versions_for_releases_are_sorted_in_small_parts(spark, small):
+    codes = load_code_tables(spark, small, names=("bias",))
+    assert sorted_after_shuffle_only(completeness.release_revisions(incident_reports(spark, small), codes))

@@ -30,11 +30,12 @@ def similar_names(names: DataFrame, known: DataFrame, group: str, most: int = MO
     indexed = (known.select(group, "known_name").distinct().withColumn("size", F.length("known_name"))
                .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(most))))
                .select(group, "known_name", "size", "k", F.expr(f"substring(known_name, cast({start} as int) + 1, cast({length} as int))").alias("piece")))
+    # Hardly any two probes of a name are equal, so only the pairs found are made distinct: there are far fewer of them.
     probes = (names.select(group, "name").distinct()
               .withColumn("size", F.explode(F.expr(f"sequence(greatest(length(name) - {most}, 0), length(name) + {most})")))
               .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(most))))
               .withColumn("at", F.explode(F.expr(f"sequence(greatest(cast({start} as int) - {most}, 0), cast({start} as int) + {most})")))
-              .select(group, "name", "size", "k", F.expr(f"substring(name, at + 1, cast({length} as int))").alias("piece")).distinct())
+              .select(group, "name", "size", "k", F.expr(f"substring(name, at + 1, cast({length} as int))").alias("piece")))
     return (probes.join(indexed, [group, "size", "k", "piece"])
             .withColumn("distance", F.levenshtein("name", "known_name", most)).where("distance >= 0")
             .select(group, "name", "known_name", "distance").distinct())

@@ -9,6 +9,7 @@ import pytest
 
 from incidentscope.operators.dedup import latest_per_report
 from incidentscope.operators.lookups import load_code_tables
+from incidentscope.operators.spelling import similar_names
 from incidentscope.plans import audits, city, completeness, counts, jobs, views
 from incidentscope.sources.tables import incident_reports
 
@@ -91,3 +92,10 @@ def test_submissions_are_sorted_in_small_parts(spark, small):
 def test_versions_for_releases_are_sorted_in_small_parts(spark, small):
     codes = load_code_tables(spark, small, names=("bias",))
     assert sorted_after_shuffle_only(completeness.release_revisions(incident_reports(spark, small), codes))
+
+
+def test_pieces_of_names_are_not_collected(spark):
+    """Each name has about 65 pieces to look up; making them distinct would hold them all in memory."""
+    names = spark.createDataFrame([("OR", "SALEM", "SALEN")], "state string, name string, known_name string")
+    plan = formatted_plan(similar_names(names, names, "state"))
+    assert not [line for line in plan.splitlines() if line.startswith("Keys [") and "piece" in line]

@@ -53,14 +53,14 @@ def burst_scan(place_months: DataFrame, first: date, months: int, km: float = ZO
     everywhere = [0] * months
     for row in counts.groupBy("month").agg(F.sum("n").alias("n")).collect():  # at most one row a month
         everywhere[row.month] = row.n
-    places = counts.select("city", "state", "lat", "lon").distinct()
+    # One row a place, with its count for each month: pairs of places are many, and would else meet once a month.
+    by_month = F.array(*(F.sum(F.when(F.col("month") == m, F.col("n")).otherwise(0)) for m in range(months)))
+    places = materialize(counts.groupBy("city", "state", "lat", "lon").agg(by_month.alias("by_month")))
     tried = places.count() * sum(months - length + 1 for length in range(1, longest + 1))
 
-    near = pairs_within(places, places, km).select(F.struct("a.city", "a.state").alias("zone"), "b.city", "b.state")
-    zones = (near.join(counts, ["city", "state"]).groupBy("zone", "month").agg(F.sum("n").alias("n"))
-             .groupBy("zone").agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("by_month"), F.sum("n").alias("total"))
-             .withColumn("by_month", F.transform(F.sequence(F.lit(0), F.lit(months - 1)),
-                                                 lambda m: F.coalesce(F.element_at("by_month", m), F.lit(0).cast("long")))))
+    zones = (pairs_within(places.drop("by_month"), places, km).groupBy(F.struct("a.city", "a.state").alias("zone"))
+             .agg(F.array(*(F.sum(F.get("b.by_month", F.lit(m))) for m in range(months))).alias("by_month"))
+             .withColumn("total", F.aggregate("by_month", F.lit(0).cast("long"), lambda total, n: total + n)))
 
     def windows(length: int):
         sums = F.array(*(F.lit(sum(everywhere[m:m + length])).cast("long") for m in range(months - length + 1)))

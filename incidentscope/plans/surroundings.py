@@ -21,7 +21,7 @@ SCANNED_YEARS = (2011, 2015)
 
 def offence_bursts(incidents: DataFrame, places: DataFrame, years: tuple[int, int] = SCANNED_YEARS) -> DataFrame:
     """Each located place's most unusual months in the years from the first to the last, by the latest version of each report."""
-    latest = latest_per_report(incidents.select("report_id", "submitted_at", "offence_code", "incident_date", "city", "state_code"))
+    latest = latest_per_report(incidents.select("report_id", "submitted_at", "offence_code", "incident_date", "city", "state_code"), narrow=True)
     day = valid_incident_date("incident_date")
     month = (F.year(day) - years[0]) * 12 + F.month(day) - 1
     months = (years[1] - years[0] + 1) * 12

@@ -99,3 +99,9 @@ def test_pieces_of_names_are_not_collected(spark):
     names = spark.createDataFrame([("OR", "SALEM", "SALEN")], "state string, name string, known_name string")
     plan = formatted_plan(similar_names(names, names, "state"))
     assert not [line for line in plan.splitlines() if line.startswith("Keys [") and "piece" in line]
+
+
+def test_narrow_submissions_keep_their_number_of_parts(spark, small):
+    """Joined by their compressed size, a few parts would need much memory once unpacked."""
+    rows = incident_reports(spark, small).select("report_id", "submitted_at", "offence_code")
+    assert "REPARTITION_BY_NUM" in formatted_plan(latest_per_report(rows, narrow=True))

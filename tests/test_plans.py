@@ -12,6 +12,7 @@ from incidentscope.operators.lookups import load_code_tables
 from incidentscope.operators.spelling import similar_names
 from incidentscope.plans import audits, city, completeness, counts, jobs, views
 from incidentscope.sources.tables import incident_reports
+from incidentscope.streaming import jobs as streaming
 
 
 def formatted_plan(df) -> str:
@@ -89,6 +90,10 @@ def test_submissions_are_sorted_in_small_parts(spark, small):
     assert sorted_after_shuffle_only(latest_per_report(incident_reports(spark, small)))
 
 
+def test_streamed_submissions_are_merged_in_small_parts(spark, small):
+    assert sorted_after_shuffle_only(streaming.run_streaming_report_upsert(spark, small))
+
+
 def test_versions_for_releases_are_sorted_in_small_parts(spark, small):
     codes = load_code_tables(spark, small, names=("bias",))
     assert sorted_after_shuffle_only(completeness.release_revisions(incident_reports(spark, small), codes))

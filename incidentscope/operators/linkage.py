Weigh reports once when looking for incidents reported twice

Symptom: double_reported_incidents shuffled about six times the size of its input and worked out the weighed reports twice, once for each side of the last join.
Evidence: On 3.7 million rows (0.09 GB) it wrote 565 MB and read 745 MB of shuffle data and took 1068 CPU seconds a GB. Half of what it wrote were report versions; dates were parsed again in every pass over the reports.
Fix: Keep the first and latest version as two rows of one shape, which compress together; parse date and place once; count all four codes in one pass; save the weighed reports before joining them with themselves.
Effect: at 1 GB of input CPU 1379 -> 899 s, shuffle 5.71 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7599 -> 4161 s, shuffle 33.07 -> 29.39 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.44 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2042 -> 1399 s, shuffle 9.35 -> 8.70 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -25,12 +25,16 @@ _PLACE = ["day", "state_code", "place"]
 
 
 def report_versions(incidents: DataFrame) -> DataFrame:
-    """Per report: the place, day, agency and codes of its latest version, the ``first`` version's codes, and whether there are ``several``."""
-    latest = F.struct("agency_id", "incident_date", "city", "state_code", *CODES)
-    return (incidents.groupBy("report_id")
-            .agg(F.max_by(latest, "submitted_at").alias("latest"), F.min_by(F.struct(*CODES), "submitted_at").alias("first"),
-                 (F.min("submitted_at") < F.max("submitted_at")).alias("several"))
-            .select("report_id", "latest.*", "first", "several"))
+    """Per report: the place, day, agency and codes of its latest version, and the ``first`` version's codes if there are ``several``.
+
+    Rows without a time of submission are no version. Both versions are kept whole: mostly they are the same row, which compresses well.
+    """
+    version = F.struct("submitted_at", "agency_id", valid_incident_date("incident_date").alias("day"), "state_code",
+                       F.upper(F.trim("city")).alias("place"), *CODES)
+    several = F.col("first.submitted_at") < F.col("latest.submitted_at")
+    return (incidents.where("submitted_at is not null").groupBy("report_id").agg(F.max(version).alias("latest"), F.min(version).alias("first"))
+            .select("report_id", *(f"latest.{c}" for c in ("agency_id", *_PLACE, *CODES)),
+                    F.when(several, F.struct(*(f"first.{c}" for c in CODES))).alias("first"), several.alias("several")))
 
 
 def code_reliability(versions: DataFrame) -> dict[str, float]:
@@ -49,17 +53,18 @@ def double_reported(incidents: DataFrame) -> DataFrame:
     """
     versions = materialize(report_versions(incidents))
     reliable = code_reliability(versions)
-    reports = (versions.withColumns({"day": valid_incident_date("incident_date"), "place": F.upper(F.trim("city"))})
-               .dropna(subset=["day", "city", *CODES]).select("report_id", "agency_id", *_PLACE, *CODES))
-    total = reports.count()
+    reports = versions.dropna(subset=["day", "place", *CODES]).select("report_id", "agency_id", *_PLACE, *CODES)
+    # One row per code in use: the code lists stay short however many incidents there are.
+    used = materialize(reports.groupingSets([[c] for c in CODES], *CODES).agg(F.count("*").alias("n")))
+    total = used.where(F.col(CODES[0]).isNotNull()).agg(F.sum("n")).first()[0] or 0
 
     per_agency = reports.groupBy(*_PLACE, "agency_id").agg(F.count("*").alias("n"))
     pairs = (per_agency.groupBy(_PLACE).agg(F.sum("n").alias("n"), F.sum(F.expr("n * n")).alias("same"))
              .select(*_PLACE, F.expr("(n * n - same) div 2").alias("candidates")).where("candidates > 0"))
     weighed = reports.join(pairs, _PLACE)
     for c in CODES:
-        agree = F.log2(F.lit(reliable[c]) * total / F.count("*"))
-        weighed = weighed.join(reports.groupBy(c).agg(agree.alias(f"{c}_agrees")), c)
+        agree = F.log2(F.lit(reliable[c]) * total / F.col("n"))
+        weighed = weighed.join(F.broadcast(used.where(F.col(c).isNotNull()).select(c, agree.alias(f"{c}_agrees"))), c)
 
     blocks = []
     for n in range(1, len(CODES) + 1):
@@ -70,8 +75,9 @@ def double_reported(incidents: DataFrame) -> DataFrame:
             blocks.append(F.when(score > 0, F.struct(
                 F.lit(",".join(shared)).alias("shared"), F.array(*shared).alias("values"),
                 F.array(*differ).cast("array<string>").alias("others"), score.alias("score"))))
-    dealt = (weighed.select("report_id", "agency_id", *_PLACE, "candidates", F.explode(F.array_compact(F.array(*blocks))).alias("block"))
-             .select("report_id", "agency_id", *_PLACE, "candidates", "block.*"))
+    dealt = materialize(
+        weighed.select("report_id", "agency_id", *_PLACE, "candidates", F.explode(F.array_compact(F.array(*blocks))).alias("block"))
+        .select("report_id", "agency_id", *_PLACE, "candidates", "block.*"))
     other = dealt.select(F.col("report_id").alias("report_b"), F.col("agency_id").alias("agency_b"), *_PLACE, "shared", "values",
                          F.col("others").alias("others_b"))
     differs = F.forall(F.zip_with("others", "others_b", lambda a, b: a != b), lambda x: x)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
-from incidentscope.operators.linkage import double_reported
+from incidentscope.operators.linkage import double_reported, report_versions
 from incidentscope.operators.spelling import similar_names
 
 
@@ -63,5 +63,38 @@ def test_a_busy_place_makes_no_more_pairs_than_it_reports(spark):
     assert double_reported(spark.createDataFrame(rows, SCHEMA)).count() == 0
 
 
+def test_first_and_latest_version_of_a_report(spark):
+    def row(report: int | None, agency: int | None, day: str | None, city: str | None, offence: str | None, month: int | None) -> tuple:
+        return report, agency, day, city, "OR", offence, "20", "12", "W", month and datetime(2015, month, 1)
+
+    rows = [row(1, 5, "20140102", " Salem ", "13B", 3), row(1, 5, "20140101", "Bend", None, 1), row(1, 5, "20140101", "Bend", "290", None),
+            row(1, 5, "20140102", " Salem ", "13B", 3), row(2, None, "20140231", None, "13A", 2), row(2, None, "20140231", None, "13A", 2),
+            row(3, 5, "20140101", "Bend", "13A", None), row(None, 5, None, "", "13A", 2)]
+    got = {r.report_id: (r.agency_id, r.day, r.place, r.offence_code, r.first and r.first.offence_code, r.several)
+           for r in report_versions(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: (5, date(2014, 1, 2), "SALEM", "13B", None, True), 2: (None, None, None, "13A", None, False),
+                   None: (5, None, "", "13A", None, False)}
+
+
+def test_incomplete_reports_are_in_no_pair(spark):
+    rows = _incidents(random.Random(4))
+    whole = {(row.report_a, row.report_b) for row in double_reported(spark.createDataFrame(rows, SCHEMA)).collect()}
+    odd = []
+    for place, missing in enumerate(("agency_id", "incident_date", "city", "state_code", "offence_code", "submitted_at")):
+        at = [c.split()[0] for c in SCHEMA.split(", ")].index(missing)
+        for report in (9000 + 2 * place, 9001 + 2 * place):
+            row = [report, report % 2, "20130101", f"Town {place}", "OR", "09A", "20", "12", "W", datetime(2015, 1, 1)]
+            odd.append((*row[:at], None, *row[at + 1:]))
+    pairs = {(row.report_a, row.report_b) for row in double_reported(spark.createDataFrame(rows + odd, SCHEMA)).collect()}
+    assert len(pairs & whole) >= 18
+    assert max(max(pair) for pair in pairs) < 9000
+
+
+def test_reports_are_weighed_once(spark):
+    """Both sides of the last join read the same weighed reports instead of working them out again."""
+    plan = double_reported(spark.createDataFrame(_incidents(random.Random(4)), SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1 and "Generate" not in plan
+
+
 def test_no_incidents(spark):
     assert double_reported(spark.createDataFrame([], SCHEMA)).count() == 0
